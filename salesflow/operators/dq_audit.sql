@@ -1,0 +1,7 @@
+-- needs: exclusion_reasons
+-- Rows and revenue caught per location, sub-category, flags and exclusion reason.
+SELECT state, country, sub_category, geo_flag, state_flag, exclusion_reason,
+       count(*) AS row_count,
+       round(sum(revenue) * 100) / 100 + 0.0 AS revenue_affected
+FROM exclusion_reasons
+GROUP BY state, country, sub_category, geo_flag, state_flag, exclusion_reason

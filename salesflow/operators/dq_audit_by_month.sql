@@ -1,0 +1,7 @@
+-- needs: exclusion_reasons
+-- Rows and revenue caught per month and exclusion reason.
+SELECT year_month, exclusion_reason,
+       count(*) AS row_count,
+       round(sum(revenue) * 100) / 100 + 0.0 AS revenue_affected
+FROM exclusion_reasons
+GROUP BY year_month, exclusion_reason

@@ -131,8 +131,16 @@ def row_reconciliation(staged: DataFrame, scope: DataFrame) -> DataFrame:
                     F.col("staged").alias("row_count"),
                     null_rate.alias("exclusion_rate_pct"),
                 ),
-                F.struct(F.lit("sales_clean"), F.col("clean"), null_rate),
-                F.struct(F.lit("excluded_rows"), excluded, rate),
+                F.struct(
+                    F.lit("sales_clean").alias("table_name"),
+                    F.col("clean").alias("row_count"),
+                    null_rate.alias("exclusion_rate_pct"),
+                ),
+                F.struct(
+                    F.lit("excluded_rows").alias("table_name"),
+                    excluded.alias("row_count"),
+                    rate.alias("exclusion_rate_pct"),
+                ),
             )
         )
     )

@@ -50,8 +50,12 @@ def _sort_key(x):
         return (1, "", 0)
     if isinstance(x, bool):
         return (0, "b", int(x))
-    if isinstance(x, (int, float)):
-        return (0, "n", float(f"{float(x):.9g}"))
+    if isinstance(x, float) and x.is_integer() and abs(x) < 2**53:
+        return (0, "n", int(x))
+    if isinstance(x, int):
+        return (0, "n", x)
+    if isinstance(x, float):
+        return (0, "n", float(f"{x:.9g}"))
     if isinstance(x, tuple):
         return (0, "t", tuple(_sort_key(y) for y in x))
     return (0, type(x).__name__, x)
