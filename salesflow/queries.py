@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import derive, quality, reports
+from salesflow.operators import derive, quality, reports, reshape
+from salesflow.plans import ingest
+from salesflow.session import new_run_dir
+from salesflow.sources import sheets as sheet_source
 from salesflow.sources import tables
 
 
@@ -179,3 +182,87 @@ def cohort_share(spark: SparkSession, folder: str) -> DataFrame:
 def state_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """State shares and ranks within each country."""
     return reports.state_concentration(_clean(spark, folder))
+
+
+# Wide exports ---------------------------------------------------------------
+
+
+def _sheet_inputs(spark: SparkSession, folder: str):
+    return tables.sheets(spark, folder), tables.sheet_lines(spark, folder)
+
+
+def _stages(spark: SparkSession, folder: str, keep_null_keys: bool = False) -> ingest.SheetStages:
+    return ingest.sheet_stages(*_sheet_inputs(spark, folder), keep_null_keys=keep_null_keys)
+
+
+def validate_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Reader and missing dimension columns of every export file."""
+    return sheet_source.validate_sheets(*_sheet_inputs(spark, folder))
+
+
+def rejected_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine list of export files that cannot be ingested."""
+    sheets, lines = _sheet_inputs(spark, folder)
+    return sheet_source.rejected_sheets(sheets, sheet_source.validate_sheets(sheets, lines))
+
+
+def promote_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of accepted exports with dimensions and week cells by label."""
+    sheets, lines = _sheet_inputs(spark, folder)
+    return sheet_source.promote_header(lines, sheet_source.validate_sheets(sheets, lines))
+
+
+def unpivot_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric week cells of the accepted exports, one row each."""
+    return _stages(spark, folder).cells
+
+
+def parse_week_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Chosen date format per export and the date of each week label."""
+    return _stages(spark, folder).labels
+
+
+def pivot_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Export cells pivoted to one row per file and business key."""
+    return _stages(spark, folder).pivoted
+
+
+def pivot_keep_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Export cells pivoted with blank key parts kept."""
+    return _stages(spark, folder, keep_null_keys=True).pivoted
+
+
+def parse_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct age texts of the pivoted exports read as whole numbers."""
+    return reshape.parse_ages(_stages(spark, folder).pivoted)
+
+
+def missing_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected measures absent from each accepted export."""
+    st = _stages(spark, folder)
+    return reshape.missing_measures(st.validated, st.cells)
+
+
+def reshape_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells read, kept, dropped, undated and rows produced per accepted export."""
+    st = _stages(spark, folder)
+    lines = tables.sheet_lines(spark, folder)
+    return reshape.reshape_counts(lines, st.validated, st.cells, st.labels, st.pivoted)
+
+
+def reshape_revenue_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue kept and lost by the reshape per accepted export."""
+    st = _stages(spark, folder)
+    return reshape.reshape_revenue_check(st.validated, st.cells, st.pivoted)
+
+
+def ingest_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ingest job over every export and return the fact table it wrote."""
+    sheets, lines = _sheet_inputs(spark, folder)
+    return ingest.run_ingest(spark, sheets, lines, new_run_dir(spark, "ingest_sheets"))
+
+
+def sheet_dq_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Exclusion audit of the export fact rows with blank key parts kept."""
+    fact = ingest.sheet_fact(*_sheet_inputs(spark, folder), keep_null_keys=True)
+    return quality.dq_audit(quality.exclusion_reasons(fact, tables.scope_subcategories(spark, folder)))
