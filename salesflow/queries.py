@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import derive, quality, reports, reshape
-from salesflow.plans import ingest
+from salesflow.operators import derive, models, quality, reports, reshape
+from salesflow.plans import ingest, publish
 from salesflow.session import new_run_dir
 from salesflow.sources import sheets as sheet_source
 from salesflow.sources import tables
@@ -266,3 +266,64 @@ def sheet_dq_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Exclusion audit of the export fact rows with blank key parts kept."""
     fact = ingest.sheet_fact(*_sheet_inputs(spark, folder), keep_null_keys=True)
     return quality.dq_audit(quality.exclusion_reasons(fact, tables.scope_subcategories(spark, folder)))
+
+
+# Models -------------------------------------------------------------------
+
+
+def _monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_trend(_clean(spark, folder))
+
+
+def _demographic(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.demographic_summary(_clean(spark, folder))
+
+
+def trend_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line through monthly clean revenue, fitted value and residual per month."""
+    return models.trend_fit(_monthly(spark, folder))
+
+
+def trend_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the monthly revenue trend line."""
+    return models.trend_summary(_monthly(spark, folder))
+
+
+def trend_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The trend model file, written with a header and its summary row last."""
+    monthly = _monthly(spark, folder)
+    return publish.write_trend_file(
+        models.trend_fit(monthly), models.trend_summary(monthly), new_run_dir(spark, "trend_export")
+    )
+
+
+def trend_chart_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart-ready monthly series of the trend model."""
+    return models.trend_chart_data(_monthly(spark, folder))
+
+
+def label_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordinal codes of the demographic model's categorical inputs."""
+    return models.label_encoding(models.model_rows(_demographic(spark, folder)))
+
+
+def demographic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Demographic revenue model coefficients, written as a file with a header."""
+    coefficients = models.demographic_coefficients(_demographic(spark, folder))
+    return publish.write_coefficient_file(coefficients, new_run_dir(spark, "demographic_coefficients"))
+
+
+def coefficient_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Direction of each demographic model coefficient."""
+    return models.coefficient_direction(models.demographic_coefficients(_demographic(spark, folder)))
+
+
+def subcategory_trend_fits(spark: SparkSession, folder: str) -> DataFrame:
+    """A monthly revenue trend line per sub-category."""
+    return models.series_fits(_clean(spark, folder), "sub_category")
+
+
+def demographic_fit_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The demographic revenue model fitted separately per country."""
+    demographic = reports.demographic_summary(_clean(spark, folder), keys=("country",))
+    return models.demographic_coefficients(demographic, keys=("country",))
