@@ -71,19 +71,18 @@ def subcategory_scoreboard(clean: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Monthly revenue, profit and units with margin, growth and a three-row rolling mean.
-
-    Months are ordered by `year_month` with the undated month last; lags count
-    rows, so a missing month shifts them.  With `keys`, every series is
-    computed within its own key (for example one per country).
-    """
-    keys = list(keys)
-    monthly = clean.groupBy(*keys, *MONTH_KEYS).agg(
+def monthly_sums(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Revenue, gross profit and units per month (and per key)."""
+    return clean.groupBy(*keys, *MONTH_KEYS).agg(
         F.sum("revenue").alias("monthly_revenue"),
         F.sum("gross_profit").alias("monthly_gross_profit"),
         F.sum("quantity").alias("monthly_quantity"),
     )
+
+
+def trend_from_sums(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Margin, prior month, growth and rolling mean over monthly sums (one row per month and key)."""
+    keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(F.col("year_month").asc_nulls_last())
     revenue = F.col("monthly_revenue")
     prior = F.lag(revenue, 1).over(w)
@@ -102,6 +101,16 @@ def monthly_trend(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def monthly_trend(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Monthly revenue, profit and units with margin, growth and a three-row rolling mean.
+
+    Months are ordered by `year_month` with the undated month last; lags count
+    rows, so a missing month shifts them.  With `keys`, every series is
+    computed within its own key (for example one per country).
+    """
+    return trend_from_sums(monthly_sums(clean, keys), keys)
+
+
 def monthly_trend_by_country(clean: DataFrame) -> DataFrame:
     """The monthly trend computed separately within every country's own series."""
     return monthly_trend(clean, keys=("country",))

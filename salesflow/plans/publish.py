@@ -10,10 +10,11 @@ as one sorted CSV file; the fact tables are written in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators import models
+from salesflow import schema
+from salesflow.operators import derive, models, quality, reports
 
 
 def write_trend_file(fit: DataFrame, summary: DataFrame, out_dir: str) -> DataFrame:
@@ -48,3 +49,117 @@ def write_coefficient_file(coefficients: DataFrame, out_dir: str) -> DataFrame:
         .csv(path)
     )
     return coefficients.sparkSession.read.schema(coefficients.schema).option("header", True).csv(path)
+
+
+def _write_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _export(df: DataFrame, path: str, order: list) -> None:
+    df.orderBy(*order).write.mode("overwrite").option("header", True).csv(path)
+
+
+def refresh_staging(staged: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the staging table `stg_sales_raw` with `staged` and return the table as written."""
+    return _write_read(staged.select(*schema.FACT_COLUMNS), f"{out_dir.rstrip('/')}/stg_sales_raw")
+
+
+def report_orders() -> dict[str, list]:
+    """Sort order of each exported report."""
+    return {
+        "state_financials": [
+            F.col("country").asc_nulls_last(),
+            F.col("state").asc_nulls_last(),
+            F.col("year_month").asc_nulls_last(),
+            F.col("sub_category").asc_nulls_last(),
+        ],
+        "subcategory_scoreboard": [F.col("revenue_rank_overall").asc(), F.col("sub_category").asc_nulls_last()],
+        "monthly_trend": [F.col("year_month").asc_nulls_last()],
+        "demographic_summary": [
+            F.col("age_band").asc_nulls_last(),
+            F.col("customer_gender").asc_nulls_last(),
+            F.col("total_revenue").desc_nulls_last(),
+        ],
+    }
+
+
+def fit_models(monthly: DataFrame, demographic: DataFrame, out_dir: str) -> DataFrame:
+    """Fit both models, write the trend file, its summary and the coefficient file; return the trend fit."""
+    out = out_dir.rstrip("/")
+    fit = _write_read(models.trend_fit(monthly), f"{out}/work/trend_fit")
+    summary = _write_read(models.trend_summary(monthly), f"{out}/trend_summary")
+    write_trend_file(fit, summary, out)
+    write_coefficient_file(models.demographic_coefficients(demographic), out)
+    return fit
+
+
+def publish_reports(spark: SparkSession, staged: DataFrame, scope: DataFrame, out_dir: str) -> DataFrame:
+    """Stage, clean, reconcile, export the four reports, register the six views and fit both models.
+
+    Returns the clean table as written.  Any failing step raises; nothing is
+    skipped with a warning.
+    """
+    out = out_dir.rstrip("/")
+    stg = refresh_staging(staged, out)
+    clean = _write_read(quality.sales_clean(stg, scope), f"{out}/sales_clean")
+    quality.row_reconciliation(stg, scope).coalesce(1).write.mode("overwrite").option("header", True).csv(
+        f"{out}/row_reconciliation"
+    )
+    reports.kpi_summary(clean).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/kpi_summary")
+
+    views = {
+        "vw_state_financials": reports.state_financials(clean),
+        "vw_subcategory_scoreboard": reports.subcategory_scoreboard(clean),
+        "vw_monthly_trend": reports.monthly_trend(clean),
+        "vw_demographic_summary": reports.demographic_summary(clean),
+        "vw_country_summary": reports.country_summary(clean),
+        "vw_dq_audit": quality.dq_audit(quality.exclusion_reasons(stg, scope)),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    for report, order in report_orders().items():
+        _export(spark.table(f"vw_{report}"), f"{out}/exports/{report}", order)
+
+    monthly = spark.read.schema(views["vw_monthly_trend"].schema).option("header", True).csv(
+        f"{out}/exports/monthly_trend"
+    )
+    demographic = spark.read.schema(views["vw_demographic_summary"].schema).option("header", True).csv(
+        f"{out}/exports/demographic_summary"
+    )
+    fit_models(monthly, demographic, f"{out}/models")
+    return clean
+
+
+def write_fact_csv(fact: DataFrame, path: str) -> None:
+    """Write fact rows as CSV with one header line, text kept exactly (no white-space trimming).
+
+    An empty text is written like a missing one, so it reads back as NULL.
+    """
+    (
+        fact.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
+        .csv(path)
+    )
+
+
+def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a fact CSV folder with the declared 23-column schema; non-finite measures become NULL."""
+    raw = (
+        spark.read.schema(schema.FACT_SCHEMA)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    return derive.sanitize_measures(raw)
+
+
+def fact_csv_roundtrip(spark: SparkSession, fact: DataFrame, out_dir: str) -> DataFrame:
+    """Write fact rows as a headed CSV folder and read them back with their schema."""
+    path = f"{out_dir.rstrip('/')}/fact_csv"
+    write_fact_csv(fact.select(*schema.FACT_COLUMNS), path)
+    return read_fact_csv(spark, path)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.operators import derive, models, quality, reports, reshape
 from salesflow.plans import ingest, publish
-from salesflow.session import new_run_dir
+from salesflow.session import job_dir, new_run_dir
 from salesflow.sources import sheets as sheet_source
 from salesflow.sources import tables
 
@@ -327,3 +327,40 @@ def demographic_fit_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The demographic revenue model fitted separately per country."""
     demographic = reports.demographic_summary(_clean(spark, folder), keys=("country",))
     return models.demographic_coefficients(demographic, keys=("country",))
+
+
+# Jobs ---------------------------------------------------------------------
+
+
+def staging_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the staging table from the weekly feed and return it."""
+    return publish.refresh_staging(_staged(spark, folder), job_dir(spark, "staging_refresh"))
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the feed, write the clean table, reports, reconciliation, KPIs and models."""
+    return publish.publish_reports(
+        spark, _staged(spark, folder), tables.scope_subcategories(spark, folder), job_dir(spark, "publish_reports")
+    )
+
+
+def fit_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit both models from the clean reports and write the model tables."""
+    clean = _clean(spark, folder)
+    return publish.fit_models(
+        reports.monthly_trend(clean), reports.demographic_summary(clean), job_dir(spark, "fit_models")
+    )
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every export, then stage, clean, report and model it; return the monthly trend."""
+    out = job_dir(spark, "full_refresh")
+    sheets, lines = _sheet_inputs(spark, folder)
+    fact = ingest.run_ingest(spark, sheets, lines, f"{out}/ingest")
+    clean = publish.publish_reports(spark, fact, tables.scope_subcategories(spark, folder), f"{out}/publish")
+    return reports.monthly_trend(clean)
+
+
+def fact_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged fact table after a CSV write and read with its declared schema."""
+    return publish.fact_csv_roundtrip(spark, _staged(spark, folder), new_run_dir(spark, "fact_csv_roundtrip"))

@@ -42,3 +42,8 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder name no earlier run used, for one job run's outputs."""
     return f"{output_root(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The fixed output folder of a job; each run replaces what the previous run wrote there."""
+    return f"{output_root(spark).rstrip('/')}/{job}"
