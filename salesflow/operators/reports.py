@@ -72,11 +72,15 @@ def subcategory_scoreboard(clean: DataFrame) -> DataFrame:
 
 
 def monthly_sums(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Revenue, gross profit and units per month (and per key)."""
+    """Revenue, gross profit and units per month (and per key), as doubles.
+
+    Sums are taken in the measures' own type (exact for decimal measures) and
+    turned into double before any ratio.
+    """
     return clean.groupBy(*keys, *MONTH_KEYS).agg(
-        F.sum("revenue").alias("monthly_revenue"),
-        F.sum("gross_profit").alias("monthly_gross_profit"),
-        F.sum("quantity").alias("monthly_quantity"),
+        F.sum("revenue").cast("double").alias("monthly_revenue"),
+        F.sum("gross_profit").cast("double").alias("monthly_gross_profit"),
+        F.sum("quantity").cast("double").alias("monthly_quantity"),
     )
 
 
