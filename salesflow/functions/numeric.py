@@ -56,9 +56,13 @@ def scrub_non_finite(c) -> Column:
     return F.when(is_finite(c), c)
 
 
+# White space stripped around numbers: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_space(c) -> Column:
-    """Strip leading and trailing white space of any kind (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Strip leading and trailing white space (not only blanks)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def number_text_to_double(c) -> Column:

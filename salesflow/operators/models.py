@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from salesflow.functions import even_round, ratio
 from salesflow.operators.joins import bounded_broadcast
+from salesflow.session import checkpointed
 
 # Labels of the trend summary.
 SIGNIFICANT = "SIGNIFICANT (p < 0.05)"
@@ -326,7 +327,9 @@ def fit_linear_model(
 def demographic_coefficients(demographic: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Coefficients, magnitudes and in-sample R² and MAE of the demographic revenue model."""
     out_keys = list(keys)
-    rows = model_rows(demographic)
+    # The model input is report-sized; checkpoint it so the encoding, the fit
+    # and the scoring below start from it rather than from the fact table.
+    rows = checkpointed(model_rows(demographic))
     # A single model still gets a key, so its coefficients join back on an equality.
     keys = out_keys or ["_model"]
     if not out_keys:

@@ -1,7 +1,7 @@
 -- needs: pivot_measures
 -- Every distinct age text of the pivoted rows read as a whole number, or NULL.
 WITH t AS (
-    SELECT age_text, regexp_replace(age_text, '^\s+|\s+$', '', 'g') AS trimmed
+    SELECT age_text, trim(age_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS trimmed
     FROM (SELECT DISTINCT customer_age AS age_text FROM pivot_measures) AS d
 ), v AS (
     SELECT age_text,

@@ -8,9 +8,9 @@ Scale notes:
 * blank cells are dropped before anything is shuffled;
 * the date format is chosen from `(file, label)` cell counts, so each
   distinct label is parsed once, not once per cell;
-* the label-to-date table has one row per file and label; it is broadcast
-  when small and otherwise joined on `(sheet_id, week_raw)`, a key fine
-  enough that even the largest file is spread over many tasks;
+* the label-to-date table has one row per file and label; it is joined on
+  `(sheet_id, week_raw)`, a key fine enough that even the largest file is
+  spread over many tasks, and broadcast at run time only when small;
 * the pivot is a conditional-sum aggregate with map-side partial
   aggregation, so repeated keys and hot segments are combined before the shuffle.
 """
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from salesflow import schema
 from salesflow.functions import is_finite, number_text_to_double, whole_number_text_to_int
 from salesflow.operators.derive import derive_fact
-from salesflow.operators.joins import lookup_join
 from salesflow.sources import sheets as sheet_source
 
 LONG_COLUMNS = ("sheet_id", "line_no", *sheet_source.DIMENSION_OUTPUT, "week_raw", "value")
@@ -103,14 +102,13 @@ def parse_week_labels(unpivoted: DataFrame) -> DataFrame:
 
 
 def dated_cells(unpivoted: DataFrame, labels: DataFrame) -> DataFrame:
-    """Long cells with the week start date their file's format gives their label."""
-    return lookup_join(
-        unpivoted,
-        labels.select("sheet_id", "week_raw", "week_start_date"),
-        ["sheet_id", "week_raw"],
-        how="left",
-        salt_by=["line_no"],
-    )
+    """Long cells with the week start date their file's format gives their label.
+
+    The key `(sheet_id, week_raw)` is fine-grained, so even the largest file
+    spreads over many tasks; Spark broadcasts the label table at run time when
+    its measured size is small.
+    """
+    return unpivoted.join(labels.select("sheet_id", "week_raw", "week_start_date"), ["sheet_id", "week_raw"], "left")
 
 
 def pivot_cells(cells: DataFrame, keep_null_keys: bool = False) -> DataFrame:
@@ -165,13 +163,7 @@ def reshape_counts(
         .groupBy("sheet_id")
         .agg(F.count(F.lit(1)).alias("_data_lines"))
     )
-    dated = lookup_join(
-        unpivoted.select("sheet_id", "week_raw", "line_no"),
-        labels.select("sheet_id", "week_raw", "week_start_date"),
-        ["sheet_id", "week_raw"],
-        how="left",
-        salt_by=["line_no"],
-    )
+    dated = dated_cells(unpivoted.select("sheet_id", "week_raw", "line_no"), labels)
     kept = dated.groupBy("sheet_id").agg(
         F.count(F.lit(1)).alias("cells_kept"),
         F.count_if(F.col("week_start_date").isNull()).alias("bad_dates"),

@@ -1,10 +1,10 @@
 -- needs: validate_sheets, unpivot_weeks, pivot_measures
--- Per accepted file: finite revenue in the cells, in the pivoted rows, and the difference.
+-- Per accepted file: finite revenue in the cells, in the pivoted rows, and the difference (compensated sums).
 WITH c AS (
-    SELECT sheet_id, sum(value) AS revenue_cells FROM unpivot_weeks
+    SELECT sheet_id, fsum(value) AS revenue_cells FROM unpivot_weeks
     WHERE measure = 'Revenue' AND isfinite(value) GROUP BY sheet_id
 ), p AS (
-    SELECT sheet_id, sum(revenue) AS revenue_pivoted FROM pivot_measures WHERE isfinite(revenue) GROUP BY sheet_id
+    SELECT sheet_id, fsum(revenue) AS revenue_pivoted FROM pivot_measures WHERE isfinite(revenue) GROUP BY sheet_id
 )
 SELECT v.sheet_id,
        coalesce(c.revenue_cells, 0.0) AS revenue_cells,

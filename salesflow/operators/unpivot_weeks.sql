@@ -2,7 +2,7 @@
 -- One row per numeric week cell of the accepted files.
 WITH cells AS (
     SELECT sheet_id, line_no, customer_gender, customer_age, product_category, sub_category, state, country,
-           measure, e.key AS week_raw, regexp_replace(e.value, '^\s+|\s+$', '', 'g') AS t
+           measure, e.key AS week_raw, trim(e.value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS t
     FROM (SELECT *, unnest(map_entries(week_cells)) AS e FROM promote_header) AS x
 )
 SELECT sheet_id, line_no, customer_gender, customer_age, product_category, sub_category, state, country, measure,

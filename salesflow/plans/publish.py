@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesflow import schema
 from salesflow.operators import derive, models, quality, reports
+from salesflow.session import checkpointed
 
 
 def write_trend_file(fit: DataFrame, summary: DataFrame, out_dir: str) -> DataFrame:
@@ -87,6 +88,7 @@ def report_orders() -> dict[str, list]:
 def fit_models(monthly: DataFrame, demographic: DataFrame, out_dir: str) -> DataFrame:
     """Fit both models, write the trend file, its summary and the coefficient file; return the trend fit."""
     out = out_dir.rstrip("/")
+    monthly = checkpointed(monthly)
     fit = _write_read(models.trend_fit(monthly), f"{out}/work/trend_fit")
     summary = _write_read(models.trend_summary(monthly), f"{out}/trend_summary")
     write_trend_file(fit, summary, out)

@@ -85,38 +85,44 @@ def rejected_sheets(sheets: DataFrame, validated: DataFrame) -> DataFrame:
 
 
 def header_layouts(lines: DataFrame, validated: DataFrame) -> DataFrame:
-    """Per accepted file: the position of each dimension and the week slots `(pos, label)`.
-
-    A week slot is a header position whose label is not a dimension name; a
-    label repeated in the header keeps its first position only.
-    """
+    """Per accepted file: its header, the position of each dimension and the number of week positions."""
     accepted = validated.where(F.col("accepted")).select("sheet_id")
     h = headers(lines).join(accepted, "sheet_id", "left_semi")
-    dims = F.array(*[F.lit(n) for n in schema.DIMENSION_HEADERS])
     header = F.col("header")
-    slots = F.transform(
-        F.sequence(F.lit(1), F.size(header)),
-        lambda i: F.struct(i.alias("pos"), F.element_at(header, i).alias("label")),
-    )
-    week_slots = F.filter(
-        slots,
-        lambda s: s["label"].isNotNull()
-        & ~F.array_contains(dims, s["label"])
-        & (F.array_position(header, s["label"]) == s["pos"]),
-    )
-    n_week_positions = F.size(
-        F.filter(header, lambda c: c.isNull() | ~F.array_contains(dims, c))
-    )
+    dims = F.array(*[F.lit(n) for n in schema.DIMENSION_HEADERS])
+    n_week_positions = F.size(F.filter(header, lambda c: c.isNull() | ~F.array_contains(dims, c)))
     positions = {
         f"_pos_{schema.DIMENSION_COLUMNS[name]}": F.array_position(header, F.lit(name)).cast("int")
         for name in schema.DIMENSION_HEADERS
     }
-    return h.select(
-        "sheet_id",
-        *[v.alias(k) for k, v in positions.items()],
-        F.when(F.size(header) > 0, week_slots).otherwise(F.array()).alias("_week_slots"),
-        n_week_positions.alias("week_positions"),
-    )
+    return h.select("sheet_id", "header", *[v.alias(k) for k, v in positions.items()],
+                    n_week_positions.alias("week_positions"))
+
+
+def week_slots(layouts: DataFrame) -> DataFrame:
+    """One row per week position of each accepted header: `(sheet_id, pos, week_raw)`.
+
+    A week position holds a label that is not a dimension name; a label
+    repeated in the header keeps its first position only.
+    """
+    exploded = layouts.select("sheet_id", "header", F.posexplode("header").alias("_p", "week_raw"))
+    pos = (F.col("_p") + F.lit(1)).cast("int")
+    first = F.array_position(F.col("header"), F.col("week_raw")) == pos
+    return exploded.where(
+        F.col("week_raw").isNotNull() & ~F.col("week_raw").isin(*schema.DIMENSION_HEADERS) & first
+    ).select("sheet_id", pos.alias("pos"), "week_raw")
+
+
+def _spread(lines: DataFrame) -> DataFrame:
+    """Hash-distribute line input that arrives in fewer partitions than the cluster has cores.
+
+    Lines are independent, so this only widens the per-line work; input
+    already split into enough partitions is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "sheet_id", "line_no")
 
 
 def _cell(pos: Column) -> Column:
@@ -125,18 +131,11 @@ def _cell(pos: Column) -> Column:
 
 def data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Data lines of accepted files joined to their file's layout, dimensions extracted."""
-    body = lines.where(F.col("line_no") > F.lit(HEADER_LINE))
-    joined = lookup_join(body, layouts.drop("week_positions"), ["sheet_id"], salt_by=["line_no"])
-    dims = {
-        col: _cell(F.col(f"_pos_{col}")) for col in schema.DIMENSION_COLUMNS.values()
-    }
-    return joined.select(
-        "sheet_id",
-        "line_no",
-        *[v.alias(k) for k, v in dims.items()],
-        "cells",
-        "_week_slots",
-    )
+    body = _spread(lines.where(F.col("line_no") > F.lit(HEADER_LINE)))
+    lookup = layouts.drop("week_positions")
+    joined = lookup_join(body, lookup, ["sheet_id"], salt_by=["line_no"])
+    dims = {col: _cell(F.col(f"_pos_{col}")) for col in schema.DIMENSION_COLUMNS.values()}
+    return joined.select("sheet_id", "line_no", *[v.alias(k) for k, v in dims.items()], "cells", "header")
 
 
 DIMENSION_OUTPUT = tuple(schema.DIMENSION_COLUMNS.values())
@@ -146,31 +145,43 @@ def promote_header(lines: DataFrame, validated: DataFrame) -> DataFrame:
     """One row per data line of an accepted file: dimensions as text and week cells by label.
 
     `week_cells` maps each non-dimension header label to the line's cell at
-    that position, leaving out NULL cells and positions beyond the line.
+    that position, leaving out NULL cells and positions beyond the line; a
+    label repeated in the header keeps its first position.
     """
     dl = data_lines(lines, header_layouts(lines, validated))
+    header = F.col("header")
+    dims = F.array(*[F.lit(n) for n in schema.DIMENSION_HEADERS])
     entries = F.transform(
-        F.col("_week_slots"),
-        lambda s: F.struct(s["label"].alias("key"), F.try_element_at(F.col("cells"), s["pos"]).alias("value")),
+        header,
+        lambda label, i: F.struct(
+            label.alias("key"),
+            F.when(
+                label.isNotNull()
+                & ~F.array_contains(dims, label)
+                & (F.array_position(header, label) == i + 1),
+                F.try_element_at(F.col("cells"), (i + 1).cast("int")),
+            ).alias("value"),
+        ),
     )
     present = F.filter(entries, lambda e: e["value"].isNotNull())
-    return dl.select(
-        "sheet_id",
-        "line_no",
-        *DIMENSION_OUTPUT,
-        F.map_from_entries(present).alias("week_cells"),
-    )
+    return dl.select("sheet_id", "line_no", *DIMENSION_OUTPUT, F.map_from_entries(present).alias("week_cells"))
 
 
 def week_cells_long(lines: DataFrame, validated: DataFrame) -> DataFrame:
     """Every non-NULL week cell of the accepted files as a row, before number parsing.
 
     Columns: sheet_id, line_no, the seven dimension texts, week_raw and cell.
+    Cells are exploded with their position and matched to the file's week
+    slots by an equi-join on `(sheet_id, pos)`, which spreads even the largest
+    file over many tasks.
     """
-    dl = data_lines(lines, header_layouts(lines, validated))
-    entries = F.transform(
-        F.col("_week_slots"),
-        lambda s: F.struct(s["label"].alias("week_raw"), F.try_element_at(F.col("cells"), s["pos"]).alias("cell")),
+    layouts = header_layouts(lines, validated)
+    dl = data_lines(lines, layouts).drop("header")
+    cells = dl.select(
+        "sheet_id", "line_no", *DIMENSION_OUTPUT, F.posexplode("cells").alias("_p", "cell")
+    ).where(F.col("cell").isNotNull())
+    cells = cells.withColumn("pos", (F.col("_p") + F.lit(1)).cast("int")).drop("_p")
+    slots = week_slots(layouts)
+    return cells.join(slots, ["sheet_id", "pos"]).select(
+        "sheet_id", "line_no", *DIMENSION_OUTPUT, "week_raw", "cell"
     )
-    present = F.filter(entries, lambda e: e["cell"].isNotNull())
-    return dl.select("sheet_id", "line_no", *DIMENSION_OUTPUT, F.inline(present))

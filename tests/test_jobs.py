@@ -20,7 +20,8 @@ def test_matches_reference_sql(spark, odd, name):
 
 
 def _out(spark, job):
-    return session.job_dir(spark, job)
+    path = session.job_dir(spark, job)
+    return path[len("file:"):] if path.startswith("file:") else path
 
 
 def test_publish_writes_every_output_and_reruns_identically(spark, sf0001):
