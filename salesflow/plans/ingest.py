@@ -13,7 +13,8 @@ Stages and what each writes under the job's output folder:
 
 Every write replaces the earlier output, and each intermediate table is read
 back from storage, so a lost executor recomputes from the last written
-table instead of re-running the whole lineage.
+table instead of re-running the whole lineage.  Steps that only read the
+written fact table (the CSV copy and the audits) run together.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesflow import schema
 from salesflow.operators import quality, reshape
+from salesflow.plans.steps import run_together
 from salesflow.sources import sheets as sheet_source
 
 log = logging.getLogger(__name__)
@@ -74,21 +76,34 @@ def run_ingest(
     out = out_dir.rstrip("/")
     validated = _write_read(sheet_source.validate_sheets(sheets, lines), f"{out}/work/validated")
     rejected = sheet_source.rejected_sheets(sheets, validated)
-    _write_csv(rejected, f"{out}/rejected_sheets")
 
-    cells = _write_read(reshape.unpivot_weeks(lines, validated), f"{out}/work/cells")
+    def long_cells() -> DataFrame:
+        return _write_read(reshape.unpivot_weeks(lines, validated), f"{out}/work/cells")
+
+    first = run_together({"rejected": lambda: _write_csv(rejected, f"{out}/rejected_sheets"), "cells": long_cells})
+    cells = first["cells"]
     labels = _write_read(reshape.parse_week_labels(cells), f"{out}/work/labels")
     pivoted = reshape.pivot_measures(cells, labels, keep_null_keys=keep_null_keys)
     fact = _write_read(reshape.sheet_fact(pivoted), f"{out}/fact")
-    _write_csv(fact, f"{out}/fact_csv")
 
     audit = f"{out}/audit"
-    quality.health_summary(fact).write.mode("overwrite").json(f"{audit}/health_summary")
-    _write_csv(quality.null_rates(fact), f"{audit}/null_rates")
-    _write_csv(quality.duplicate_keys(fact), f"{audit}/duplicate_keys")
-    _write_csv(reshape.reshape_counts(lines, validated, cells, labels, pivoted), f"{audit}/reshape_counts")
-    missing = _write_read(reshape.missing_measures(validated, cells), f"{audit}/missing_measures")
-    n_missing = missing.count()
+    results = run_together(
+        {
+            "fact_csv": lambda: _write_csv(fact, f"{out}/fact_csv"),
+            "health_summary": lambda: quality.health_summary(fact).write.mode("overwrite").json(
+                f"{audit}/health_summary"
+            ),
+            "null_rates": lambda: _write_csv(quality.null_rates(fact), f"{audit}/null_rates"),
+            "duplicate_keys": lambda: _write_csv(quality.duplicate_keys(fact), f"{audit}/duplicate_keys"),
+            "reshape_counts": lambda: _write_csv(
+                reshape.reshape_counts(lines, validated, cells, labels, pivoted), f"{audit}/reshape_counts"
+            ),
+            "missing_measures": lambda: _write_read(
+                reshape.missing_measures(validated, cells), f"{audit}/missing_measures"
+            ).count(),
+        }
+    )
+    n_missing = results["missing_measures"]
     if n_missing:
         log.warning("%d expected measure(s) never appear in their export; see %s/missing_measures", n_missing, audit)
     return fact.select(*schema.FACT_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesflow import schema
 from salesflow.operators import derive, models, quality, reports
+from salesflow.plans.steps import run_together
 from salesflow.session import checkpointed
 
 
@@ -89,26 +90,34 @@ def fit_models(monthly: DataFrame, demographic: DataFrame, out_dir: str) -> Data
     """Fit both models, write the trend file, its summary and the coefficient file; return the trend fit."""
     out = out_dir.rstrip("/")
     monthly = checkpointed(monthly)
-    fit = _write_read(models.trend_fit(monthly), f"{out}/work/trend_fit")
-    summary = _write_read(models.trend_summary(monthly), f"{out}/trend_summary")
-    write_trend_file(fit, summary, out)
-    write_coefficient_file(models.demographic_coefficients(demographic), out)
-    return fit
+
+    def trend() -> DataFrame:
+        fit = _write_read(models.trend_fit(monthly), f"{out}/work/trend_fit")
+        summary = _write_read(models.trend_summary(monthly), f"{out}/trend_summary")
+        write_trend_file(fit, summary, out)
+        return fit
+
+    results = run_together(
+        {"trend": trend, "demographic": lambda: write_coefficient_file(models.demographic_coefficients(demographic), out)}
+    )
+    return results["trend"]
+
+
+def _write_small_csv(df: DataFrame, path: str) -> None:
+    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def publish_reports(spark: SparkSession, staged: DataFrame, scope: DataFrame, out_dir: str) -> DataFrame:
     """Stage, clean, reconcile, export the four reports, register the six views and fit both models.
 
-    Returns the clean table as written.  Any failing step raises; nothing is
-    skipped with a warning.
+    The staging and clean tables are written first; every later step reads
+    the written clean table, so the exports, the reconciliation, the KPIs and
+    the model fit run together.  Returns the clean table as written.  Any
+    failing step raises; nothing is skipped with a warning.
     """
     out = out_dir.rstrip("/")
     stg = refresh_staging(staged, out)
     clean = _write_read(quality.sales_clean(stg, scope), f"{out}/sales_clean")
-    quality.row_reconciliation(stg, scope).coalesce(1).write.mode("overwrite").option("header", True).csv(
-        f"{out}/row_reconciliation"
-    )
-    reports.kpi_summary(clean).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/kpi_summary")
 
     views = {
         "vw_state_financials": reports.state_financials(clean),
@@ -120,16 +129,19 @@ def publish_reports(spark: SparkSession, staged: DataFrame, scope: DataFrame, ou
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    for report, order in report_orders().items():
-        _export(spark.table(f"vw_{report}"), f"{out}/exports/{report}", order)
 
-    monthly = spark.read.schema(views["vw_monthly_trend"].schema).option("header", True).csv(
-        f"{out}/exports/monthly_trend"
-    )
-    demographic = spark.read.schema(views["vw_demographic_summary"].schema).option("header", True).csv(
-        f"{out}/exports/demographic_summary"
-    )
-    fit_models(monthly, demographic, f"{out}/models")
+    steps = {
+        "row_reconciliation": lambda: _write_small_csv(
+            quality.row_reconciliation(stg, scope), f"{out}/row_reconciliation"
+        ),
+        "kpi_summary": lambda: _write_small_csv(reports.kpi_summary(clean), f"{out}/kpi_summary"),
+        "models": lambda: fit_models(views["vw_monthly_trend"], views["vw_demographic_summary"], f"{out}/models"),
+    }
+    for report, order in report_orders().items():
+        steps[f"export_{report}"] = (
+            lambda report=report, order=order: _export(spark.table(f"vw_{report}"), f"{out}/exports/{report}", order)
+        )
+    run_together(steps)
     return clean
 
 
