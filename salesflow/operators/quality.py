@@ -279,3 +279,53 @@ def approx_duplicate_keys(staged: DataFrame, rsd: float = 0.005) -> DataFrame:
 def age_band_coverage(staged: DataFrame) -> DataFrame:
     """Rows per age band, the NULL band included."""
     return staged.groupBy("age_band").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# Causes of rows that leave the clean table without an audit rule, in reporting order.
+UNAUDITED_NEGATIVE = "negative revenue"
+UNAUDITED_NULL_REVENUE = "missing revenue"
+UNAUDITED_NULL_SUB_CATEGORY = "missing sub-category"
+
+
+def audit_coverage(staged: DataFrame, scope: DataFrame) -> DataFrame:
+    """Rows the clean table drops that no audit rule lists, by cause, with their revenue.
+
+    The audit tests no state, a city as state, zero revenue and a known
+    out-of-scope sub-category; a row failing the clean rules only through
+    negative or missing revenue, or a missing sub-category, is in neither
+    table.  One row per cause, all three always present.
+    """
+    marked = with_scope_marker(staged.select("state", "revenue", "sub_category", "state_flag", "geo_flag"), scope)
+    audited = (
+        (F.col("state_flag") == F.lit(schema.STATE_MISSING))
+        | (F.col("geo_flag") == F.lit(schema.GEO_CITY))
+        | F.coalesce(F.col("revenue") == F.lit(0.0), F.lit(False))
+        | (F.col(_IN_SCOPE).isNull() & F.col("sub_category").isNotNull())
+    )
+    clean = passes_rules(F.col("state"), F.col("revenue"), F.col(_IN_SCOPE))
+    missed = ~clean & ~audited
+    causes = [
+        (UNAUDITED_NEGATIVE, missed & (F.col("revenue") < F.lit(0.0))),
+        (UNAUDITED_NULL_REVENUE, missed & F.col("revenue").isNull()),
+        (UNAUDITED_NULL_SUB_CATEGORY, missed & F.col("sub_category").isNull()),
+    ]
+    stats = marked.agg(
+        *[F.count_if(cond).alias(f"_n{i}") for i, (_, cond) in enumerate(causes)],
+        *[F.sum(F.when(cond, F.col("revenue"))).alias(f"_r{i}") for i, (_, cond) in enumerate(causes)],
+        F.count_if(missed).alias("_total"),
+    )
+    return stats.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("cause"),
+                        F.col(f"_n{i}").alias("row_count"),
+                        sql_round(F.col(f"_r{i}")).alias("revenue"),
+                        F.col("_total").alias("unaudited_rows"),
+                    )
+                    for i, (name, _) in enumerate(causes)
+                ]
+            )
+        )
+    )

@@ -207,3 +207,38 @@ def state_concentration(clean: DataFrame) -> DataFrame:
         F.rank().over(ranked).alias("state_rank"),
         _pct(running, country_total).alias("cumulative_pct"),
     )
+
+
+def report_consistency(clean: DataFrame) -> DataFrame:
+    """Revenue total of every report against the clean table's, one row per report.
+
+    Each report regroups the same rows, so its revenue adds up to the clean
+    table's total; a gap means a report lost or repeated rows.  `consistent`
+    allows for floating-point summation order (a relative 1e-9).
+    """
+    totals = {
+        "state_financials": state_financials(clean).agg(F.sum("total_revenue")),
+        "subcategory_scoreboard": subcategory_scoreboard(clean).agg(F.sum("total_revenue")),
+        "monthly_trend": monthly_trend(clean).agg(F.sum("monthly_revenue")),
+        "demographic_summary": demographic_summary(clean).agg(F.sum("total_revenue")),
+        "country_summary": country_summary(clean).agg(F.sum("total_revenue")),
+        "cohort_share": cohort_share(clean).agg(F.sum("total_revenue")),
+        "state_concentration": state_concentration(clean).agg(F.sum("total_revenue")),
+    }
+    clean_total = clean.agg(F.sum("revenue").cast("double")).scalar()
+    rows = None
+    for name, total in totals.items():
+        row = clean.sparkSession.range(1).select(
+            F.lit(name).alias("report"), total.scalar().cast("double").alias("report_revenue")
+        )
+        rows = row if rows is None else rows.unionByName(row)
+    diff = F.col("report_revenue") - F.col("clean_revenue")
+    tolerance = F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(F.col("clean_revenue")))
+    return rows.withColumn("clean_revenue", clean_total).select(
+        "report",
+        "report_revenue",
+        "clean_revenue",
+        diff.alias("difference"),
+        F.coalesce(F.abs(diff) <= tolerance, F.col("report_revenue").isNull() & F.col("clean_revenue").isNull())
+        .alias("consistent"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.operators import derive, models, quality, reports, reshape
 from salesflow.plans import ingest, publish
-from salesflow.session import job_dir, new_run_dir
+from salesflow.session import checkpointed, job_dir, new_run_dir
 from salesflow.sources import sheets as sheet_source
 from salesflow.sources import tables
 
@@ -364,3 +364,16 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def fact_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The staged fact table after a CSV write and read with its declared schema."""
     return publish.fact_csv_roundtrip(spark, _staged(spark, folder), new_run_dir(spark, "fact_csv_roundtrip"))
+
+
+# Cross-checks ---------------------------------------------------------------
+
+
+def report_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report's revenue total against the clean table's total."""
+    return reports.report_consistency(checkpointed(_clean(spark, folder)))
+
+
+def audit_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows dropped from the clean table that no audit rule lists, by cause."""
+    return quality.audit_coverage(_staged(spark, folder), tables.scope_subcategories(spark, folder))
