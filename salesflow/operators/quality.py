@@ -254,11 +254,14 @@ def repeated_business_keys(staged: DataFrame) -> DataFrame:
     )
 
 
-def approx_duplicate_keys(staged: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimate duplicate business keys with HyperLogLog++ instead of a shuffle on the key.
-
-    The key is hashed together with a bit mask of its NULL parts, so `(NULL, 'a')`
-    and `('a', NULL)` stay different keys while NULL still equals NULL.
+def approx_duplicate_keys(staged: DataFrame, lg_config_k: int = 18) -> DataFrame:
+    """Estimate duplicate business keys with an HLL sketch instead of a shuffle on the key.
+
+    Each task builds one DataSketches HLL sketch (2^lg_config_k buckets; relative
+    error about 1.04 / sqrt(2^lg_config_k), 0.2% at the default) and only the
+    sketches are merged.  The key is hashed together with a bit mask of its NULL
+    parts, so `(NULL, 'a')` and `('a', NULL)` stay different keys while NULL still
+    equals NULL.
     """
     null_mask = sum(
         (F.col(c).isNull().cast("int") * F.lit(1 << i) for i, c in enumerate(schema.BUSINESS_KEY)),
@@ -267,7 +270,7 @@ def approx_duplicate_keys(staged: DataFrame, rsd: float = 0.005) -> DataFrame:
     key_hash = F.xxhash64(*[F.col(c) for c in schema.BUSINESS_KEY], null_mask)
     stats = staged.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.approx_count_distinct(key_hash, rsd).alias("approx_distinct_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(key_hash, lg_config_k)).alias("approx_distinct_keys"),
     )
     return stats.select(
         "total_rows",

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow import schema
 from salesflow.operators import quality, reshape
 from salesflow.plans.steps import run_together
+from salesflow.session import checkpointed
 from salesflow.sources import sheets as sheet_source
 
 log = logging.getLogger(__name__)
@@ -42,11 +43,19 @@ class SheetStages:
     pivoted: DataFrame
 
 
-def sheet_stages(sheets: DataFrame, lines: DataFrame, keep_null_keys: bool = False) -> SheetStages:
-    """Build all ingest stages without writing anything."""
-    validated = sheet_source.validate_sheets(sheets, lines)
-    cells = reshape.unpivot_weeks(lines, validated)
-    labels = reshape.parse_week_labels(cells)
+def sheet_stages(
+    sheets: DataFrame, lines: DataFrame, keep_null_keys: bool = False, reuse: bool = False
+) -> SheetStages:
+    """Build all ingest stages.
+
+    With `reuse`, the validated files, the long cells and the labels are
+    checkpointed as they are built, for callers that read them more than
+    once; otherwise nothing is computed until an action runs.
+    """
+    keep = checkpointed if reuse else (lambda df: df)
+    validated = keep(sheet_source.validate_sheets(sheets, lines))
+    cells = keep(reshape.unpivot_weeks(lines, validated))
+    labels = keep(reshape.parse_week_labels(cells))
     pivoted = reshape.pivot_measures(cells, labels, keep_null_keys=keep_null_keys)
     return SheetStages(validated, cells, labels, pivoted)
 

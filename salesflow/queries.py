@@ -191,8 +191,10 @@ def _sheet_inputs(spark: SparkSession, folder: str):
     return tables.sheets(spark, folder), tables.sheet_lines(spark, folder)
 
 
-def _stages(spark: SparkSession, folder: str, keep_null_keys: bool = False) -> ingest.SheetStages:
-    return ingest.sheet_stages(*_sheet_inputs(spark, folder), keep_null_keys=keep_null_keys)
+def _stages(
+    spark: SparkSession, folder: str, keep_null_keys: bool = False, reuse: bool = True
+) -> ingest.SheetStages:
+    return ingest.sheet_stages(*_sheet_inputs(spark, folder), keep_null_keys=keep_null_keys, reuse=reuse)
 
 
 def validate_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,12 +216,12 @@ def promote_header(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpivot_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric week cells of the accepted exports, one row each."""
-    return _stages(spark, folder).cells
+    return _stages(spark, folder, reuse=False).cells
 
 
 def parse_week_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Chosen date format per export and the date of each week label."""
-    return _stages(spark, folder).labels
+    return _stages(spark, folder, reuse=False).labels
 
 
 def pivot_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,7 +266,7 @@ def ingest_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_dq_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Exclusion audit of the export fact rows with blank key parts kept."""
-    fact = ingest.sheet_fact(*_sheet_inputs(spark, folder), keep_null_keys=True)
+    fact = reshape.sheet_fact(_stages(spark, folder, keep_null_keys=True).pivoted)
     return quality.dq_audit(quality.exclusion_reasons(fact, tables.scope_subcategories(spark, folder)))
 
 
