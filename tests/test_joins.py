@@ -41,3 +41,17 @@ def test_bounded_broadcast_checks_the_row_count(spark):
     hinted = bounded_broadcast(small, 10)._jdf.queryExecution().logical().toString()
     assert "broadcast" in hinted.lower()
     assert "broadcast" not in bounded_broadcast(small, 9)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_export_pipeline_with_salted_header_join(spark, odd, monkeypatch):
+    import functools
+
+    from salesflow import oracle, queries
+    from salesflow.sources import sheets as sheet_source
+    from tests.compare import assert_same
+
+    # Force the shuffle path with salting, as for a header table too large to broadcast.
+    forced = functools.partial(lookup_join, max_broadcast_rows=0, hot_share=0.02)
+    monkeypatch.setattr(sheet_source, "lookup_join", forced)
+    assert_same(queries.unpivot_weeks(spark, odd), odd, oracle.reference_sql("unpivot_weeks"))
+    assert_same(queries.promote_header(spark, odd), odd, oracle.reference_sql("promote_header"))
