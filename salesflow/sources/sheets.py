@@ -85,32 +85,33 @@ def rejected_sheets(sheets: DataFrame, validated: DataFrame) -> DataFrame:
 
 
 def header_layouts(lines: DataFrame, validated: DataFrame) -> DataFrame:
-    """Per accepted file: its header, the position of each dimension and the number of week positions."""
+    """Per accepted file: its header, each dimension's position, and the week label at each position.
+
+    `_labels_at` lines up with the header: the label where the position is a
+    week (not a dimension name, and the label's first position), else NULL.
+    It is computed once per file, so the data lines need no per-line lookups.
+    """
     accepted = validated.where(F.col("accepted")).select("sheet_id")
     h = headers(lines).join(accepted, "sheet_id", "left_semi")
     header = F.col("header")
     dims = F.array(*[F.lit(n) for n in schema.DIMENSION_HEADERS])
     n_week_positions = F.size(F.filter(header, lambda c: c.isNull() | ~F.array_contains(dims, c)))
+    labels_at = F.transform(
+        header,
+        lambda label, i: F.when(
+            label.isNotNull() & ~F.array_contains(dims, label) & (F.array_position(header, label) == i + 1), label
+        ),
+    )
     positions = {
         f"_pos_{schema.DIMENSION_COLUMNS[name]}": F.array_position(header, F.lit(name)).cast("int")
         for name in schema.DIMENSION_HEADERS
     }
-    return h.select("sheet_id", "header", *[v.alias(k) for k, v in positions.items()],
-                    n_week_positions.alias("week_positions"))
-
-
-def week_slots(layouts: DataFrame) -> DataFrame:
-    """One row per week position of each accepted header: `(sheet_id, pos, week_raw)`.
-
-    A week position holds a label that is not a dimension name; a label
-    repeated in the header keeps its first position only.
-    """
-    exploded = layouts.select("sheet_id", "header", F.posexplode("header").alias("_p", "week_raw"))
-    pos = (F.col("_p") + F.lit(1)).cast("int")
-    first = F.array_position(F.col("header"), F.col("week_raw")) == pos
-    return exploded.where(
-        F.col("week_raw").isNotNull() & ~F.col("week_raw").isin(*schema.DIMENSION_HEADERS) & first
-    ).select("sheet_id", pos.alias("pos"), "week_raw")
+    return h.select(
+        "sheet_id",
+        *[v.alias(k) for k, v in positions.items()],
+        labels_at.alias("_labels_at"),
+        n_week_positions.alias("week_positions"),
+    )
 
 
 def _spread(lines: DataFrame) -> DataFrame:
@@ -135,12 +136,19 @@ def data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     lookup = layouts.drop("week_positions")
     joined = lookup_join(body, lookup, ["sheet_id"], salt_by=["line_no"])
     dims = {col: _cell(F.col(f"_pos_{col}")) for col in schema.DIMENSION_COLUMNS.values()}
-    return joined.select("sheet_id", "line_no", *[v.alias(k) for k, v in dims.items()], "cells", "header")
+    return joined.select("sheet_id", "line_no", *[v.alias(k) for k, v in dims.items()], "cells", "_labels_at")
 
 
 DIMENSION_OUTPUT = tuple(schema.DIMENSION_COLUMNS.values())
 
 
+def _week_pairs(dl: DataFrame) -> DataFrame:
+    """Explode each line into `(week_raw, cell)` pairs of non-NULL week cells."""
+    pairs = F.arrays_zip(F.col("_labels_at").alias("week_raw"), F.col("cells").alias("cell"))
+    exploded = dl.select("sheet_id", "line_no", *DIMENSION_OUTPUT, F.inline(pairs))
+    return exploded.where(F.col("week_raw").isNotNull() & F.col("cell").isNotNull())
+
+
 def promote_header(lines: DataFrame, validated: DataFrame) -> DataFrame:
     """One row per data line of an accepted file: dimensions as text and week cells by label.
 
@@ -149,21 +157,8 @@ def promote_header(lines: DataFrame, validated: DataFrame) -> DataFrame:
     label repeated in the header keeps its first position.
     """
     dl = data_lines(lines, header_layouts(lines, validated))
-    header = F.col("header")
-    dims = F.array(*[F.lit(n) for n in schema.DIMENSION_HEADERS])
-    entries = F.transform(
-        header,
-        lambda label, i: F.struct(
-            label.alias("key"),
-            F.when(
-                label.isNotNull()
-                & ~F.array_contains(dims, label)
-                & (F.array_position(header, label) == i + 1),
-                F.try_element_at(F.col("cells"), (i + 1).cast("int")),
-            ).alias("value"),
-        ),
-    )
-    present = F.filter(entries, lambda e: e["value"].isNotNull())
+    pairs = F.arrays_zip(F.col("_labels_at").alias("key"), F.col("cells").alias("value"))
+    present = F.filter(pairs, lambda e: e["key"].isNotNull() & e["value"].isNotNull())
     return dl.select("sheet_id", "line_no", *DIMENSION_OUTPUT, F.map_from_entries(present).alias("week_cells"))
 
 
@@ -171,17 +166,8 @@ def week_cells_long(lines: DataFrame, validated: DataFrame) -> DataFrame:
     """Every non-NULL week cell of the accepted files as a row, before number parsing.
 
     Columns: sheet_id, line_no, the seven dimension texts, week_raw and cell.
-    Cells are exploded with their position and matched to the file's week
-    slots by an equi-join on `(sheet_id, pos)`, which spreads even the largest
-    file over many tasks.
+    Each line's cells are zipped with its file's labels by position, so no
+    further join or shuffle is needed.
     """
-    layouts = header_layouts(lines, validated)
-    dl = data_lines(lines, layouts).drop("header")
-    cells = dl.select(
-        "sheet_id", "line_no", *DIMENSION_OUTPUT, F.posexplode("cells").alias("_p", "cell")
-    ).where(F.col("cell").isNotNull())
-    cells = cells.withColumn("pos", (F.col("_p") + F.lit(1)).cast("int")).drop("_p")
-    slots = week_slots(layouts)
-    return cells.join(slots, ["sheet_id", "pos"]).select(
-        "sheet_id", "line_no", *DIMENSION_OUTPUT, "week_raw", "cell"
-    )
+    dl = data_lines(lines, header_layouts(lines, validated))
+    return _week_pairs(dl).select("sheet_id", "line_no", *DIMENSION_OUTPUT, "week_raw", "cell")

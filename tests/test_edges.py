@@ -141,3 +141,17 @@ def test_two_digit_years_are_this_century(spark):
     cells = spark.createDataFrame([(1, 2, "1/5/15", 1.0), (1, 2, "Total", 1.0)], "sheet_id long, line_no long, week_raw string, value double")
     got = {r.week_raw: (r.week_start_date, r.date_format) for r in reshape.parse_week_labels(cells).collect()}
     assert got == {"1/5/15": (dt.date(2015, 1, 5), "M/D/YY"), "Total": (None, "M/D/YY")}
+
+
+def test_revenue_check_totals_are_exact_and_fall_back(spark):
+    validated = spark.createDataFrame([(1, True), (2, True), (3, True)], "sheet_id long, accepted boolean")
+    cells = spark.createDataFrame(
+        [(1, "Revenue", 0.1), (1, "Revenue", 0.2), (1, "Cost", 9.0), (2, "Revenue", 1e30), (2, "Revenue", 1.0)],
+        "sheet_id long, measure string, value double",
+    )
+    pivoted = spark.createDataFrame([(1, 0.30000000000000004), (2, 1e30)], "sheet_id long, revenue double")
+    got = {r.sheet_id: (r.revenue_cells, r.revenue_pivoted, r.revenue_dropped)
+           for r in reshape.reshape_revenue_check(validated, cells, pivoted).collect()}
+    assert got[1] == (0.3, 0.3, 0.0)
+    assert got[2] == (1e30 + 1.0, 1e30, (1e30 + 1.0) - 1e30)
+    assert got[3] == (0.0, 0.0, 0.0)
