@@ -120,8 +120,13 @@ def _spread(lines: DataFrame) -> DataFrame:
     Lines are independent, so this only widens the per-line work; input
     already split into enough partitions is left as it is.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        partitions = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster's partitions keep the input as it is.
+        return lines
+    if partitions >= cores:
         return lines
     return lines.repartition(cores, "sheet_id", "line_no")
 
