@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesflow.functions import even_round, ratio
-from salesflow.operators.joins import bounded_broadcast
+from salesflow.operators.joins import bounded_broadcast, fits_broadcast
 from salesflow.session import checkpointed
 
 # Labels of the trend summary.
@@ -256,8 +256,10 @@ def encode(rows: DataFrame, codes: DataFrame, keys: Sequence[str] = ()) -> DataF
     """Add the `*_enc` columns by joining each feature's codes, NULL matching NULL."""
     keys = list(keys)
     out = rows
+    # One row-count check covers the three features' code tables.
+    small = fits_broadcast(codes)
     for feature in ENCODED_FEATURES:
-        table = bounded_broadcast(
+        table = (F.broadcast if small else (lambda df: df))(
             codes.where(F.col("feature") == F.lit(feature)).select(
                 *[F.col(k).alias(f"_k_{k}") for k in keys],
                 F.col("value").alias("_value"),
