@@ -4,6 +4,7 @@ from salesflow.functions.calendar import calendar_columns
 from salesflow.functions.labels import age_band, geo_flag, state_flag
 from salesflow.functions.numeric import (
     even_round,
+    exact_sum,
     is_finite,
     number_text_to_double,
     ratio,
@@ -17,6 +18,7 @@ __all__ = [
     "age_band",
     "calendar_columns",
     "even_round",
+    "exact_sum",
     "geo_flag",
     "is_finite",
     "number_text_to_double",

@@ -96,3 +96,23 @@ def whole_number_text_to_int(c) -> Column:
         & (value <= F.lit(2147483647.0))
     )
     return F.when(whole, value.cast("int"))
+
+
+# Exact accumulation type for money totals: 28 integer and 10 fractional digits.
+EXACT_DECIMAL = "decimal(38,10)"
+
+
+def exact_sum(c) -> Column:
+    """A sum that does not depend on the order rows arrive in.
+
+    Values are summed as decimals (their shortest decimal forms) and the total
+    turned into a double, which is the correctly rounded total.  When any value
+    does not convert (NaN, infinities, beyond 28 integer digits) or the decimal
+    total overflows, the plain double sum is used instead, with its usual NaN
+    and infinity rules.
+    """
+    c = _col(c)
+    dec = c.try_cast(EXACT_DECIMAL)
+    total = F.try_sum(dec)
+    converts = F.count_if(c.isNotNull() & dec.isNull()) == F.lit(0)
+    return F.when(converts & total.isNotNull(), total.cast("double")).otherwise(F.sum(c).cast("double"))

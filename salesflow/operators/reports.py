@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions import ratio, sql_round
+from salesflow.functions import exact_sum, ratio, sql_round
 
 MONTH_KEYS = ("year_month", "sale_year", "sale_quarter", "sale_month", "month_name")
 
@@ -74,13 +74,14 @@ def subcategory_scoreboard(clean: DataFrame) -> DataFrame:
 def monthly_sums(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Revenue, gross profit and units per month (and per key), as doubles.
 
-    Sums are taken in the measures' own type (exact for decimal measures) and
-    turned into double before any ratio.
+    The sums are exact (see `exact_sum`), so a month's figures, and the
+    growth and rolling values rounded from them, do not depend on the order
+    the rows were read or streamed in.  They are doubles before any ratio.
     """
     return clean.groupBy(*keys, *MONTH_KEYS).agg(
-        F.sum("revenue").cast("double").alias("monthly_revenue"),
-        F.sum("gross_profit").cast("double").alias("monthly_gross_profit"),
-        F.sum("quantity").cast("double").alias("monthly_quantity"),
+        exact_sum("revenue").alias("monthly_revenue"),
+        exact_sum("gross_profit").alias("monthly_gross_profit"),
+        exact_sum("quantity").alias("monthly_quantity"),
     )
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from salesflow import schema
 from salesflow.functions import is_finite, number_text_to_double, whole_number_text_to_int
+from salesflow.functions.numeric import EXACT_DECIMAL
 from salesflow.operators.derive import derive_fact
 from salesflow.sources import sheets as sheet_source
 
@@ -187,10 +188,6 @@ def reshape_counts(
     )
 
 
-# Exact accumulation type for money totals: 28 integer and 10 fractional digits.
-EXACT_DECIMAL = "decimal(38,10)"
-
-
 def _exact_parts(c: Column, name: str) -> list[Column]:
     """Aggregates for an order-independent total of a double column.
 

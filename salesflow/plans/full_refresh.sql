@@ -6,7 +6,7 @@ WITH clean AS (
       AND sub_category IN (SELECT sub_category FROM scope_subcategories)
 ), monthly AS (
     SELECT year_month, sale_year, sale_quarter, sale_month, month_name,
-           SUM(revenue) AS monthly_revenue, SUM(gross_profit) AS monthly_gross_profit, SUM(quantity) AS monthly_quantity
+           CAST(sum(CAST(revenue AS DECIMAL(38,10))) AS DOUBLE) AS monthly_revenue, CAST(sum(CAST(gross_profit AS DECIMAL(38,10))) AS DOUBLE) AS monthly_gross_profit, CAST(sum(CAST(quantity AS DECIMAL(38,10))) AS DOUBLE) AS monthly_quantity
     FROM clean
     GROUP BY year_month, sale_year, sale_quarter, sale_month, month_name
 ), lagged AS (
