@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 #: Stretches a worker remembers, and the longest one worth remembering.
-CACHE_STRETCHES = 400_000
+CACHE_STRETCHES = 1_200_000
 CACHE_CHARACTERS = 48
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: Stretches of Latin letters and ASCII punctuation, which the tokenizer splits between the two.
+PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-/:-@\\[-`{-~]*)")
+#: Stretches with one line break, which is a token of its own.
+BROKEN = re.compile(r"(\S+)\n(\S+)")
 BESIDE_SPACE = re.compile(r" \s|\s ")
 
 
@@ -28,30 +33,68 @@ def stretches(text: str) -> list[str]:
     return text.split(" ")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 class _Stretches(dict):
-    """Ids of stretches as little-endian 32-bit bytes, encoded when first asked for."""
+    """Ids of stretches as little-endian 32-bit bytes, encoded when first asked for.
 
-    def __init__(self, tokenizer: Tokenizer, before: str):
+    A full cache stays as it is, since common words come early, until very many
+    others have been asked for.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, before: str, unspaced: _Stretches | None = None):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.model, self.before, self.missed = tokenizer, tokenizer.model, before, 0
+        self.unspaced = self if unspaced is None else unspaced
+
+    def _encode(self, stretch: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(stretch)
+        if plain and plain[2]:
+            return self[plain[1]] + _marks(self.model, plain[2])
+        if plain:
+            letters = (self.before + stretch).encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [token.id for token in self.model.tokenize(letters)]
+        elif broken := BROKEN.fullmatch(stretch):
+            return self[broken[1]] + _marks(self.model, BYTE_LETTERS[0x0A]) + self.unspaced[broken[2]]
+        else:
+            ids = self.tokenizer.encode(self.before + stretch, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = self.tokenizer.encode_batch_fast([self.before + stretch], add_special_tokens=False)[0].ids
-        coded = np.array(ids, "<u4").tobytes()
-        if len(stretch) <= CACHE_CHARACTERS:
-            if len(self) >= CACHE_STRETCHES:
+        coded = self._encode(stretch)
+        if len(self) >= CACHE_STRETCHES:
+            self.missed += 1
+            if self.missed > 8 * CACHE_STRETCHES:
                 self.clear()
+                self.missed = 0
+        elif len(stretch) <= CACHE_CHARACTERS:
             self[stretch] = coded
         return coded
 
 
+@functools.lru_cache(maxsize=4096)
+def _marks(model: BPE, marks: str) -> bytes:
+    """Ids of punctuation that follows a word, or of a line break."""
+    ids = [token.id for token in model.tokenize(marks)]
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextEncoder:
     """Encodes texts with a `tokenizers` file; strings of special tokens in a text count as plain text."""
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        self.first, self.later = _Stretches(tokenizer, ""), _Stretches(tokenizer, " ")
+        self.first = _Stretches(tokenizer, "")
+        self.later = _Stretches(tokenizer, " ", self.first)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text, 4 little-endian bytes each; none for null or empty text."""
