@@ -13,10 +13,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import compression, language, near_duplicates, packing, secret_scan
+from salesflow.llm import byte_pairs, compression, language, near_duplicates, packing, secret_scan, token_files
+from salesflow.session import new_run_dir
 from salesflow.sources.tables import read_table
 
 PACKED_END_ID = 1
+FILED_END_ID = 2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,6 +38,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as compact token files, and return what the files hold."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(
+        read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), FILED_END_ID, path
+    )
+    found = token_files.read_token_files(spark, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids by a multilingual vocabulary, and of the bytes they decode to."""
+    docs = read_table(spark, folder, "documents")
+    return byte_pairs.encode_and_decode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
 def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and the compression verdict of every document."""
     return compression.compression_quality(read_table(spark, folder, "documents"))
