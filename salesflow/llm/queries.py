@@ -13,12 +13,32 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import byte_pairs, compression, language, near_duplicates, packing, secret_scan, token_files
+from salesflow.llm import (
+    byte_pairs,
+    compression,
+    language,
+    near_duplicates,
+    packing,
+    secret_scan,
+    token_files,
+    url_filter,
+    vector_search,
+)
 from salesflow.session import new_run_dir
 from salesflow.sources.tables import read_table
 
 PACKED_END_ID = 1
 FILED_END_ID = 2
+PAGE_RULES = [
+    url_filter.Rule("allow", "com/"),
+    url_filter.Rule("block", "example.com/en/"),
+    url_filter.Rule("allow", "www.example.com/en/"),
+    url_filter.Rule("block", "net/es/"),
+    url_filter.Rule("block", "net/fr/"),
+]
+#: Every row whose id this number divides is a search query.
+QUERY_STEP = 50
+NEIGHBOURS = 5
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -81,3 +101,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, named by its smallest id."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return url_filter.judge_pages(read_table(spark, folder, "pages"), PAGE_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-scoring other vectors for every fiftieth embedding, exactly."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(vectors, F.col("vec_id") % QUERY_STEP == 0, NEIGHBOURS)
