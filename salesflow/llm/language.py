@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -160,30 +160,20 @@ def word_log_chances(word: bytes, pieces: dict[bytes, tuple[float, ...]], langua
     return [math.log(max(total, 1e-300)) + more for total, more in zip(sums[-1], scale, strict=True)]
 
 
-def _scorer(model: LanguageModel):
+def _scorer(model: LanguageModel) -> Callable[[words.Texts], np.ndarray]:
     """A function from texts to the log-probability of each text in each language."""
-    known: dict[int, int] = {}
-    table = np.zeros((1024, len(model.languages)))
+
+    def log_chances(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        spans = zip(starts.tolist(), ends.tolist(), strict=True)
+        return np.array([word_log_chances(data[a:b].tobytes().lower(), model.pieces, len(model.languages)) for a, b in spans])
+
+    table = words.WordTable(len(model.languages), log_chances, CACHE_WORDS)
 
     def score(texts: words.Texts) -> np.ndarray:
-        nonlocal table
         found = words.words_of(texts, NOT_LETTERS)
-        hashes = words.span_hashes(texts.data, found.starts, found.ends, words.FOLDED_VALUES)
-        distinct, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(known) + len(distinct) > CACHE_WORDS:
-            known.clear()
-        rows = np.empty(len(distinct), np.int64)
-        if len(known) + len(distinct) > len(table):
-            table = np.concatenate([table, np.zeros((len(known) + len(distinct), table.shape[1]))])
-        for k, key in enumerate(distinct.tolist()):
-            row = known.get(key)
-            if row is None:
-                row = known[key] = len(known)
-                word = texts.data[found.starts[at[k]] : found.ends[at[k]]].tobytes().lower()
-                table[row] = word_log_chances(word, model.pieces, len(model.languages))
-            rows[k] = row
-        sums = np.zeros((len(hashes) + 1, table.shape[1]))
-        np.cumsum(table[rows[inverse]], axis=0, out=sums[1:])
+        rows = table.rows(texts, found)
+        sums = np.zeros((len(rows) + 1, len(model.languages)))
+        np.cumsum(table.values[rows], axis=0, dtype=float, out=sums[1:])
         return sums[found.first[1:]] - sums[found.first[:-1]]
 
     return score

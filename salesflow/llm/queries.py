@@ -21,6 +21,7 @@ from salesflow.llm import (
     packing,
     secret_scan,
     token_files,
+    toxicity,
     url_filter,
     vector_search,
 )
@@ -112,3 +113,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The best-scoring other vectors for every fiftieth embedding, exactly."""
     vectors = read_table(spark, folder, "embeddings")
     return vector_search.nearest_vectors(vectors, F.col("vec_id") % QUERY_STEP == 0, NEIGHBOURS)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a third of them is held out from training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 3) == 1).alias("held_out"))
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    weights = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, weights).drop("text")

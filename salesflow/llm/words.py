@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -100,7 +100,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, from differences of one running polynomial sum."""
+    """A 64-bit hash of each span's bytes, from differences of one running polynomial sum; spans stand in order."""
     out = np.empty(len(starts), np.uint64)
     powers, inverse = _powers()
     row = 0
@@ -151,3 +151,32 @@ def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(flags) + 1, np.int64)
     np.cumsum(flags, out=sums[1:])
     return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
+class WordTable:
+    """Values of distinct words, computed when a word first appears and kept for later batches.
+
+    `compute` gets the buffer and the spans of new words and returns one row of
+    values for each.  The table starts anew when it would exceed `limit` words.
+    """
+
+    def __init__(self, width: int, compute: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], limit: int):
+        self.compute, self.limit, self.known = compute, limit, {}
+        self.values = np.zeros((1024, width), np.float32)
+
+    def rows(self, texts: Texts, found: Words) -> np.ndarray:
+        """The row in `values` of every word, A-Z counted as a-z; valid until the next call."""
+        hashes = span_hashes(texts.data, found.starts, found.ends, FOLDED_VALUES)
+        distinct, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.known) + len(distinct) > self.limit:
+            self.known.clear()
+        rows = np.array([self.known.get(key, -1) for key in distinct.tolist()], np.int64)
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self.known) + np.arange(len(new))
+        self.known.update(zip(distinct[new].tolist(), rows[new].tolist(), strict=True))
+        if len(self.known) > len(self.values):
+            more = np.zeros((2 * len(self.known) - len(self.values), self.values.shape[1]), np.float32)
+            self.values = np.concatenate([self.values, more])
+        if len(new):
+            self.values[rows[new]] = self.compute(texts.data, found.starts[at[new]], found.ends[at[new]])
+        return rows[inverse]
