@@ -117,35 +117,41 @@ def _commonness(texts: DataFrame) -> np.ndarray:
 
 
 def _prefix_sharing(texts: DataFrame) -> DataFrame:
-    """`(a, b)`: pairs of sets, each with one that shares a first shingle; together they connect all that do."""
+    """`(a, b)`: pairs of sets of similar size that share a first shingle; together they connect all such sets."""
     common = texts.sparkSession.sparkContext.broadcast(_commonness(texts))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _distinct_sets(batches):
-            keys, names = [], []
+            keys, names, sizes = [], [], []
             for name, shingles in chunk.items():
                 ranked = np.sort((common.value[_slots(shingles)].astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8)))
                 first = ranked[: len(ranked) - -(-len(ranked) * PERCENT // 100) + 1]
                 keys.append(first)
                 names.append(np.full(len(first), name))
-            keys, names = np.concatenate(keys), np.concatenate(names)
-            order = np.argsort(keys)
-            keys, names = keys[order].view(np.int64), names[order]
-            first = np.concatenate([[True], keys[1:] != keys[:-1]])
+                sizes.append(np.full(len(first), len(shingles)))
+            keys, names, sizes = np.concatenate(keys), np.concatenate(names), np.concatenate(sizes)
+            order = np.lexsort((sizes, keys))
+            keys, names, sizes = keys[order].view(np.int64), names[order], sizes[order]
+            first = np.concatenate([[True], (keys[1:] != keys[:-1]) | (sizes[1:] != sizes[:-1])])
             hub = names[np.flatnonzero(first)[np.cumsum(first) - 1]]
             shared = np.unique(np.stack([names[~first], hub[~first]]), axis=1)
-            # One row per shingle goes on; pairs found here have no shingle.
+            # One row per shingle and size goes on; pairs found here have no shingle.
+            none = pa.nulls(shared.shape[1], pa.int64())
             columns = [
-                pa.concat_arrays([pa.array(keys[first]), pa.nulls(shared.shape[1], pa.int64())]),
+                pa.concat_arrays([pa.array(keys[first]), none]),
+                pa.concat_arrays([pa.array(sizes[first]), none]),
                 pa.array(np.concatenate([names[first], shared[0]])),
                 pa.array(np.concatenate([names[first], shared[1]])),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "a", "b"])
+            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "size", "a", "b"])
 
-    rows = texts.mapInArrow(prefixes, "shingle long, a long, b long")
+    rows = texts.mapInArrow(prefixes, "shingle long, size long, a long, b long")
+    # Sets that share a shingle are chained by size where neighbours may link, so any two that may link are connected.
     # Rows without a shingle are spread by their own values and stand alone.
-    key = F.coalesce("shingle", F.xxhash64("a", "b"))
-    return rows.withColumn("b", F.min("b").over(Window.partitionBy(key))).where("a <> b").select("a", "b").distinct()
+    by_size = Window.partitionBy(F.coalesce("shingle", F.xxhash64("a", "b"))).orderBy("size", "a")
+    near = 100 * F.lag("size").over(by_size) >= PERCENT * F.col("size")
+    other = F.when(F.col("shingle").isNull(), F.col("b")).when(near, F.lag("a").over(by_size))
+    return rows.withColumn("b", other).where("a <> b").select("a", "b").distinct()
 
 
 def _family_sets(texts: DataFrame, families: DataFrame) -> DataFrame:
