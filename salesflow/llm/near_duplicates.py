@@ -27,12 +27,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm import words
 from salesflow.llm.components import components
 from salesflow.llm.storage import written
+from salesflow.session import checkpointed
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -155,23 +157,24 @@ def _prefix_sharing(texts: DataFrame) -> DataFrame:
 
 
 def _family_sets(texts: DataFrame, families: DataFrame) -> DataFrame:
-    """`families` with each set's `shingles`, read from the texts once more."""
-    slot = F.pmod(F.col("node"), F.lit(SLOTS))
-    member = texts.sparkSession.sparkContext.broadcast(
-        _table(families.select(slot.alias("slot"), F.lit(1).cast("long").alias("some")).distinct(), "some").astype(bool)
+    """`(node, shingles)` of the sets in `families`, read from the text of the one document that `least` names."""
+    key = F.pmod(F.coalesce("least", F.lit(-1)), F.lit(SLOTS))
+    wanted = texts.sparkSession.sparkContext.broadcast(
+        _table(families.select(key.alias("slot"), F.lit(1).cast("long").alias("some")).distinct(), "some").astype(bool)
     )
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _distinct_sets(batches):
-            names = np.array(list(chunk), np.int64)
-            rows = np.flatnonzero(member.value[names % SLOTS])
-            sets = [chunk[name].view(np.int64) for name in names[rows].tolist()]
-            for k in range(0, len(rows), 500):
-                columns = [pa.array(names[rows[k : k + 500]]), pa.array(sets[k : k + 500], pa.list_(pa.int64()))]
+        for batch in batches:
+            ids = pc.fill_null(batch.column("doc_id"), -1).to_numpy()
+            for _, part in words.text_batches([batch.filter(pa.array(wanted.value[ids % SLOTS]))]):
+                sets = [shingles for shingles in shingle_sets(part) if len(shingles)]
+                columns = [
+                    pa.array([set_name(shingles) for shingles in sets], pa.int64()),
+                    pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64())),
+                ]
                 yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles"])
 
-    found = texts.mapInArrow(members, "node long, shingles array<long>")
-    return found.join(families, "node").dropDuplicates(["node"])
+    return texts.mapInArrow(members, "node long, shingles array<long>")
 
 
 def _bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
@@ -269,28 +272,26 @@ def _join_block(rows: pd.DataFrame) -> pd.DataFrame:
     return linked[linked["a"] != linked["b"]]
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Rows of `members` with the block they are joined in: `block`, `low` and `high`.
+def _blocks(sets: DataFrame) -> DataFrame:
+    """The blocks in which each set of `sets` (`node`, `component`, `size`) is joined: `block`, `low` and `high`.
 
     Small families share blocks.  A family over the limits is cut into parts,
     and every pair of parts is a block.
     """
-    sized = members.select("node", "component", F.size("shingles").alias("size"))
-    families = sized.groupBy("component").agg(F.sum("size").alias("shingles"), F.count("*").alias("sets"))
+    families = sets.groupBy("component").agg(F.sum("size").alias("shingles"), F.count("*").alias("sets"))
     parts = F.greatest(F.ceil(2 * F.col("shingles") / BLOCK_SHINGLES), F.ceil(2 * F.col("sets") / BLOCK_SETS))
     families = families.select("component", F.when(parts > 1, parts).otherwise(1).alias("parts"))
-    totals = sized.agg(F.sum("size"), F.count("*")).first()
-    shared = 1 + max((totals[0] or 0) * 2 // BLOCK_SHINGLES, totals[1] * 4 // BLOCK_SETS)
+    shingles, count = sets.agg(F.sum("size"), F.count("*")).first()
+    shared = 1 + max((shingles or 0) * 2 // BLOCK_SHINGLES, count * 4 // BLOCK_SETS)
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    split = members.join(families, "component").withColumn("part", part).withColumn("other", other)
+    split = sets.join(families, "component").withColumn("part", part).withColumn("other", other)
     alone = F.col("parts") == 1
     return split.select(
+        "node",
         F.when(alone, F.pmod(F.xxhash64("component"), F.lit(shared))).otherwise(F.col("component")).alias("block"),
         F.when(~alone, F.least("part", "other")).alias("low"),
         F.when(~alone, F.greatest("part", "other")).alias("high"),
-        "node",
-        "shingles",
     )
 
 
@@ -302,11 +303,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     survey = written(texts.mapInArrow(_survey, "doc_id long, n_shingles long, set long"), "sets")
-    families = components(_prefix_sharing(texts))
-    members = written(_family_sets(texts, families), "family-sets")
-    found = _blocks(members).groupBy("block", "low", "high").applyInPandas(_join_block, "a long, b long")
+    smallest = survey.where("set is not null").groupBy("set").agg(
+        F.min("doc_id").alias("least"), F.min("n_shingles").alias("size")
+    )
+    named = smallest.withColumnRenamed("set", "node")
+    families = checkpointed(components(_prefix_sharing(texts)).join(named, "node"))
+    members = _family_sets(texts, families).dropDuplicates(["node"]).join(_blocks(families), "node")
+    found = members.groupBy("block", "low", "high").applyInPandas(_join_block, "a long, b long")
     groups = components(found)
-    smallest = survey.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"))
     named = smallest.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set")
     )
