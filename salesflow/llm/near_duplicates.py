@@ -43,9 +43,11 @@ SLOTS = 1 << 22
 #: Shingles a task holds at once to see which ones its documents share.
 CHUNK_SHINGLES = 3_000_000
 #: Most shingles and sets in one block of the tree join.
-BLOCK_SHINGLES = 1 << 21
-BLOCK_SETS = 1500
+BLOCK_SHINGLES = 1 << 22
+BLOCK_SETS = 12_000
 FANOUT = 8
+#: Node pairs opened at a time just above the sets.
+OPEN_PAIRS = 4096
 
 
 def shingle_sets(texts: words.Texts) -> list[np.ndarray]:
@@ -219,21 +221,23 @@ def _may_link(level: tuple[np.ndarray, ...], a: np.ndarray, b: np.ndarray) -> np
     return out
 
 
-def candidate_pairs(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets left by a dual traversal of their signature tree."""
-    levels = signature_tree(sets)
+def _children(a: np.ndarray, b: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of the children of node pairs, each pair once."""
+    child = np.arange(FANOUT)
+    a, b = np.broadcast_arrays(FANOUT * a[:, None, None] + child[None, :, None], FANOUT * b[:, None, None] + child[None, None, :])
+    a, b = a.ravel(), b.ravel()
+    real = (a <= b) & (b < count)
+    return a[real], b[real]
+
+
+def node_pairs(levels: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of the nodes just above the sets that a dual traversal of the signature tree leaves."""
     a = b = np.zeros(1, np.int64)
-    for level in reversed(levels[:-1]):
-        child = np.arange(FANOUT)
-        a, b = (
-            (FANOUT * a[:, None, None] + child[None, :, None] + 0 * child[None, None, :]).ravel(),
-            (FANOUT * b[:, None, None] + child[None, None, :] + 0 * child[None, :, None]).ravel(),
-        )
-        real = (a <= b) & (b < len(level[0]))
-        a, b = a[real], b[real]
+    for level in reversed(levels[1:-1]):
+        a, b = _children(a, b, len(level[0]))
         keep = _may_link(level, a, b)
         a, b = a[keep], b[keep]
-    return a[a < b], b[a < b]
+    return a, b
 
 
 def links(a: np.ndarray, b: np.ndarray) -> bool:
@@ -248,17 +252,24 @@ def group_sets(sets: list[np.ndarray]) -> np.ndarray:
     """The group of each set: the number of one of its members.  Pairs within a group need no comparison."""
     order = np.array(sorted(range(len(sets)), key=lambda k: sets[k][0]))
     sets = [sets[k] for k in order]
-    a, b = candidate_pairs(sets)
-    group = np.arange(len(sets))
-    while len(a):
-        # One comparison for each set at a time, so a group of copies closes before its other pairs come up.
-        _, turn = np.unique(a, return_index=True)
-        for x, y in zip(a[turn].tolist(), b[turn].tolist(), strict=True):
-            if group[x] != group[y] and links(sets[x], sets[y]):
-                group[group == group[y]] = group[x]
-        left = group[a] != group[b]
-        left[turn] = False
-        a, b = a[left], b[left]
+    levels, group = signature_tree(sets), np.arange(len(sets))
+    above = node_pairs(levels) if len(levels) > 1 else (np.zeros(0, np.int64),) * 2
+    near = np.argsort(above[1] - above[0], kind="stable")
+    for k in range(0, len(near), OPEN_PAIRS):
+        a, b = _children(*(side[near[k : k + OPEN_PAIRS]] for side in above), len(sets))
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+        keep = _may_link(levels[0], a, b)
+        a, b = a[keep], b[keep]
+        while len(a):
+            # One comparison for each set at a time, so a group of copies closes before its other pairs come up.
+            _, turn = np.unique(a, return_index=True)
+            for x, y in zip(a[turn].tolist(), b[turn].tolist(), strict=True):
+                if group[x] != group[y] and links(sets[x], sets[y]):
+                    group[group == group[y]] = group[x]
+            left = group[a] != group[b]
+            left[turn] = False
+            a, b = a[left], b[left]
     out = np.empty(len(sets), np.int64)
     out[order] = order[group]
     return out
