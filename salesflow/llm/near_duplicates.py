@@ -8,8 +8,9 @@ their union; groups are the components of those links.
 2. Two linking sets share one of their first shingles in any common order, so
    only those are shuffled.  Rare shingles come first in the order, which leaves
    passages that many documents quote out of it.  Each task merges what its own
-   documents share before the shuffle.  Sets joined by shared shingles are a
-   family; most sets have none and are done.
+   documents share before the shuffle, and small bitmaps rule out most pairs that
+   share only a passage.  What remains connects sets to families; most sets have
+   none and are done.
 3. Families are joined in blocks of bounded size by a signature tree: a node
    holds the combined token bitmap, the sizes and the hidden tokens of all sets
    below it, and two nodes are only opened if sets below them could overlap
@@ -28,7 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm import words
@@ -46,6 +47,10 @@ CHUNK_SHINGLES = 3_000_000
 BLOCK_SHINGLES = 1 << 22
 BLOCK_SETS = 12_000
 FANOUT = 8
+#: Sets that share a shingle are paired one by one in groups of up to this many.
+PAIRED = 16
+#: Bits of the small bitmap that rules out most such pairs.
+SKETCH_BITS = 1024
 #: Node pairs opened at a time just above the sets.
 OPEN_PAIRS = 4096
 
@@ -75,8 +80,9 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch.column("doc_id").cast(pa.int64()),
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([set_name(s) if len(s) else None for s in sets], pa.int64()),
+            pa.array([_bitmaps([s], SKETCH_BITS)[0].view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
         ]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set"])
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set", "sketch"])
 
 
 def _distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, np.ndarray]]:
@@ -121,7 +127,11 @@ def _commonness(texts: DataFrame) -> np.ndarray:
 
 
 def _prefix_sharing(texts: DataFrame) -> DataFrame:
-    """`(a, b)`: pairs of sets of similar size that share a first shingle; together they connect all such sets."""
+    """Pairs `(a, b)` of sets of similar size that share a first shingle, and whether they are `sure` to stay.
+
+    In small groups every pair is there and may be dropped if it cannot link.
+    Pairs of larger groups only connect the group, so all of them must stay.
+    """
     common = texts.sparkSession.sparkContext.broadcast(_commonness(texts))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,26 +146,53 @@ def _prefix_sharing(texts: DataFrame) -> DataFrame:
             keys, names, sizes = np.concatenate(keys), np.concatenate(names), np.concatenate(sizes)
             order = np.lexsort((sizes, keys))
             keys, names, sizes = keys[order].view(np.int64), names[order], sizes[order]
-            first = np.concatenate([[True], (keys[1:] != keys[:-1]) | (sizes[1:] != sizes[:-1])])
-            hub = names[np.flatnonzero(first)[np.cumsum(first) - 1]]
-            shared = np.unique(np.stack([names[~first], hub[~first]]), axis=1)
-            # One row per shingle and size goes on; pairs found here have no shingle.
+            new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (sizes[1:] != sizes[:-1])])
+            start = np.flatnonzero(new)
+            hub = names[start[np.cumsum(new) - 1]]
+            merged = ~new & np.repeat(np.diff(np.append(start, len(keys))) > PAIRED, np.diff(np.append(start, len(keys))))
+            shared = np.unique(np.stack([names[merged], hub[merged]]), axis=1)
+            # Many sets with one shingle and size go on as one row; their pairs with it have no shingle.
             none = pa.nulls(shared.shape[1], pa.int64())
             columns = [
-                pa.concat_arrays([pa.array(keys[first]), none]),
-                pa.concat_arrays([pa.array(sizes[first]), none]),
-                pa.array(np.concatenate([names[first], shared[0]])),
-                pa.array(np.concatenate([names[first], shared[1]])),
+                pa.concat_arrays([pa.array(keys[~merged]), none]),
+                pa.concat_arrays([pa.array(sizes[~merged]), none]),
+                pa.array(np.concatenate([names[~merged], shared[0]])),
+                pa.array(np.concatenate([names[~merged], shared[1]])),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["shingle", "size", "a", "b"])
 
     rows = texts.mapInArrow(prefixes, "shingle long, size long, a long, b long")
-    # Sets that share a shingle are chained by size where neighbours may link, so any two that may link are connected.
     # Rows without a shingle are spread by their own values and stand alone.
-    by_size = Window.partitionBy(F.coalesce("shingle", F.xxhash64("a", "b"))).orderBy("size", "a")
-    near = 100 * F.lag("size").over(by_size) >= PERCENT * F.col("size")
-    other = F.when(F.col("shingle").isNull(), F.col("b")).when(near, F.lag("a").over(by_size))
-    return rows.withColumn("b", other).where("a <> b").select("a", "b").distinct()
+    rows = rows.withColumn("key", F.coalesce("shingle", F.xxhash64("a", "b")))
+    by_size = Window.partitionBy("key").orderBy("size", "a")
+    shared = rows.withColumns({"before": F.lag("a").over(by_size), "after": F.lead("a").over(by_size)}).where(
+        "shingle is null or before is not null or after is not null"
+    )
+    shared = shared.withColumn("members", F.count("*").over(Window.partitionBy("key")))
+
+    def earlier(k: int) -> Column:
+        fits = 100 * F.lag("size", k).over(by_size) >= PERCENT * F.col("size")
+        wanted = fits if k == 1 else fits & (F.col("members") <= PAIRED)
+        return F.when(wanted, F.lag("a", k).over(by_size))
+
+    others = F.when(F.col("shingle").isNull(), F.array("b")).otherwise(F.array(*[earlier(k) for k in range(1, PAIRED)]))
+    sure = F.col("shingle").isNull() | (F.col("members") > PAIRED)
+    pairs = shared.select("a", others.alias("others"), sure.alias("sure")).select("a", F.explode("others").alias("b"), "sure")
+    return pairs.where("a <> b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("sure").alias("sure"))
+
+
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """`pairs` without those whose bitmaps rule out a link; `sets` has `node`, `size` and `sketch`."""
+    bits = F.aggregate("sketch", F.lit(0), lambda total, word: total + F.bit_count(word))
+    known = sets.select("node", F.struct("size", "sketch", (F.col("size") - bits).alias("hidden")).alias("set"))
+    both = pairs.join(known.select(F.col("node").alias("a"), F.col("set").alias("x")), "a").join(
+        known.select(F.col("node").alias("b"), F.col("set").alias("y")), "b"
+    )
+    common = F.aggregate(
+        F.zip_with("x.sketch", "y.sketch", lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda total, n: total + n
+    )
+    overlap = common + F.least("x.hidden", "y.hidden")
+    return both.where(F.col("sure") | ((100 + PERCENT) * overlap >= PERCENT * (F.col("x.size") + F.col("y.size")))).select("a", "b")
 
 
 def _family_sets(texts: DataFrame, families: DataFrame) -> DataFrame:
@@ -313,12 +350,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     `doc_id` among no others.  Rows that repeat a `doc_id` are judged each by its text.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    survey = written(texts.mapInArrow(_survey, "doc_id long, n_shingles long, set long"), "sets")
+    survey = written(texts.mapInArrow(_survey, "doc_id long, n_shingles long, set long, sketch array<long>"), "sets")
     smallest = survey.where("set is not null").groupBy("set").agg(
-        F.min("doc_id").alias("least"), F.min("n_shingles").alias("size")
+        F.min("doc_id").alias("least"), F.min("n_shingles").alias("size"), F.first("sketch").alias("sketch")
     )
-    named = smallest.withColumnRenamed("set", "node")
-    families = checkpointed(components(_prefix_sharing(texts)).join(named, "node"))
+    sets = smallest.withColumnRenamed("set", "node")
+    connected = components(_possible(_prefix_sharing(texts), sets))
+    families = checkpointed(connected.join(sets.drop("sketch"), "node"))
     members = _family_sets(texts, families).dropDuplicates(["node"]).join(_blocks(families), "node")
     found = members.groupBy("block", "low", "high").applyInPandas(_join_block, "a long, b long")
     groups = components(found)
