@@ -48,7 +48,7 @@ BLOCK_SHINGLES = 1 << 22
 BLOCK_SETS = 12_000
 FANOUT = 8
 #: Sets that share a shingle are paired one by one in groups of up to this many.
-PAIRED = 16
+PAIRED = 40
 #: Bits of the small bitmap that rules out most such pairs.
 SKETCH_BITS = 1024
 #: Node pairs opened at a time just above the sets.
