@@ -49,7 +49,7 @@ BLOCK_SETS = 12_000
 FANOUT = 8
 #: Sets that share a shingle are paired one by one in groups of up to this many.
 PAIRED = 40
-#: Bits of the small bitmap that rules out most such pairs.
+#: Fewest bits of the small bitmap that rules out most such pairs; longer texts have twice as many bits as shingles.
 SKETCH_BITS = 1024
 #: Node pairs opened at a time just above the sets.
 OPEN_PAIRS = 4096
@@ -80,7 +80,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch.column("doc_id").cast(pa.int64()),
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([set_name(s) if len(s) else None for s in sets], pa.int64()),
-            pa.array([_bitmaps([s], SKETCH_BITS)[0].view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
+            pa.array([_bitmaps([s], max(SKETCH_BITS, 1 << (2 * len(s) - 1).bit_length()))[0].view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
         ]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set", "sketch"])
 
@@ -183,15 +183,23 @@ def _prefix_sharing(texts: DataFrame) -> DataFrame:
 
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """`pairs` without those whose bitmaps rule out a link; `sets` has `node`, `size` and `sketch`."""
-    bits = F.aggregate("sketch", F.lit(0), lambda total, word: total + F.bit_count(word))
-    known = sets.select("node", F.struct("size", "sketch", (F.col("size") - bits).alias("hidden")).alias("set"))
+
+    def count(bits: Column) -> Column:
+        return F.aggregate(bits, F.lit(0), lambda total, word: total + F.bit_count(word))
+
+    def folded(bits: Column, other: Column) -> Column:
+        half = F.size(bits) / 2
+        halves = F.zip_with(F.slice(bits, 1, half.cast("int")), F.slice(bits, (half + 1).cast("int"), half.cast("int")), lambda x, y: x.bitwiseOR(y))
+        return F.when(F.size(bits) > F.size(other), halves).otherwise(bits)
+
+    known = sets.select("node", F.struct("size", "sketch").alias("set"))
     both = pairs.join(known.select(F.col("node").alias("a"), F.col("set").alias("x")), "a").join(
         known.select(F.col("node").alias("b"), F.col("set").alias("y")), "b"
     )
-    common = F.aggregate(
-        F.zip_with("x.sketch", "y.sketch", lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda total, n: total + n
-    )
-    overlap = common + F.least("x.hidden", "y.hidden")
+    # Sizes of a pair differ by less than half, so one fold brings both bitmaps to the same length.
+    x, y = folded(F.col("x.sketch"), F.col("y.sketch")), folded(F.col("y.sketch"), F.col("x.sketch"))
+    common = count(F.zip_with(x, y, lambda a, b: a.bitwiseAND(b)))
+    overlap = common + F.least(F.col("x.size") - count(x), F.col("y.size") - count(y))
     return both.where(F.col("sure") | ((100 + PERCENT) * overlap >= PERCENT * (F.col("x.size") + F.col("y.size")))).select("a", "b")
 
 
