@@ -14,9 +14,9 @@ _INF = float("inf")
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone) and an optional exponent.  Anything else, such as `1,234`,
 # `$45` or the Java suffix form `1d`, is not a number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Infinity spelled out, in any case.
-INFINITY_PATTERN = r"(?i)^[+-]?(inf|infinity)$"
+INFINITY_PATTERN = r"(?i)^[+-]?(inf|infinity)\z"
 
 
 def _col(c) -> Column:
@@ -74,7 +74,7 @@ def number_text_to_double(c) -> Column:
     """
     t = trim_space(c)
     return (
-        F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+        F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
         .when(
             t.rlike(INFINITY_PATTERN),
             F.when(t.startswith("-"), F.lit(-_INF)).otherwise(F.lit(_INF)),
@@ -89,7 +89,7 @@ def whole_number_text_to_int(c) -> Column:
     and any non-number text give NULL.
     """
     t = trim_space(c)
-    value = F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+    value = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     whole = (
         (value == F.floor(value))
         & (value >= F.lit(-2147483648.0))

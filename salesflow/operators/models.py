@@ -17,6 +17,8 @@ input.  Predictions and scores are computed back on Spark.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -284,6 +286,20 @@ def _moment_columns(features: Sequence[str], target: str) -> list[Column]:
     return cols
 
 
+def _least_norm(cxx: np.ndarray, cxy: np.ndarray) -> np.ndarray:
+    """Least-squares coefficients of smallest norm from covariances, whatever the features' units.
+
+    The rank is judged on correlations, so a feature of small values counts like any other.
+    """
+    scale = np.sqrt(np.diag(cxx))
+    scale = np.where(scale > 0, scale, 1.0)
+    values, vectors = np.linalg.eigh(cxx / np.outer(scale, scale))
+    used = values > 1e-10 * max(values.max(), 1e-300)
+    beta = vectors[:, used] @ ((vectors[:, used].T @ (cxy / scale)) / values[used]) / scale
+    free = vectors[:, ~used] / scale[:, None]
+    return beta - free @ np.linalg.lstsq(free, beta, rcond=None)[0] if free.shape[1] else beta
+
+
 def _solver(n_features: int, keys: Sequence[str]):
     def solve(batches):
         for pdf in batches:
@@ -297,7 +313,7 @@ def _solver(n_features: int, keys: Sequence[str]):
                     cxy[i] = row[f"_cy_{i}"]
                     for j in range(i, n_features):
                         cxx[i, j] = cxx[j, i] = row[f"_c_{i}_{j}"]
-                beta = np.linalg.pinv(cxx) @ cxy
+                beta = _least_norm(cxx, cxy)
                 means = np.array([row[f"_mean_{i}"] for i in range(n_features)])
                 intercepts.append(float(row["_mean_y"] - beta @ means))
                 for i in range(n_features):
@@ -338,7 +354,10 @@ def demographic_coefficients(demographic: DataFrame, keys: Sequence[str] = ()) -
         rows = rows.withColumn("_model", F.lit(0))
     encoded = encode(rows, label_encoding(rows, keys), keys)
     coefs = fit_linear_model(encoded, MODEL_FEATURES, "total_revenue", keys)
-    scored = encoded.join(bounded_broadcast(coefs), keys)
+    # A missing key value is a group of its own, so keys join null-safe.
+    named = coefs.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    scored = encoded.join(bounded_broadcast(named), same).drop(*[f"_key_{k}" for k in keys])
     pred = F.col("_b0")
     for i, f in enumerate(MODEL_FEATURES):
         pred = pred + F.col(f"_b{i + 1}") * F.col(f).cast("double")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesflow import schema
 from salesflow.operators import quality, reshape
+from salesflow.plans.publish import CSV_TEXT, write_fact_csv
 from salesflow.plans.steps import run_together
 from salesflow.session import checkpointed
 from salesflow.sources import sheets as sheet_source
@@ -71,7 +72,7 @@ def _write_read(df: DataFrame, path: str) -> DataFrame:
 
 
 def _write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_TEXT).csv(path)
 
 
 def run_ingest(
@@ -98,7 +99,7 @@ def run_ingest(
     audit = f"{out}/audit"
     results = run_together(
         {
-            "fact_csv": lambda: _write_csv(fact, f"{out}/fact_csv"),
+            "fact_csv": lambda: write_fact_csv(fact, f"{out}/fact_csv"),
             "health_summary": lambda: quality.health_summary(fact).write.mode("overwrite").json(
                 f"{audit}/health_summary"
             ),

@@ -19,6 +19,10 @@ from salesflow.plans.steps import run_together
 from salesflow.session import checkpointed
 
 
+#: CSV files have a header and keep text as it is, outer white space included.
+CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_trend_file(fit: DataFrame, summary: DataFrame, out_dir: str) -> DataFrame:
     """Write the trend model file (months in order, summary row last) and return its rows."""
     rows = models.trend_export(fit, summary)
@@ -47,7 +51,7 @@ def write_coefficient_file(coefficients: DataFrame, out_dir: str) -> DataFrame:
         coefficients.orderBy(F.col("abs_coef").desc(), F.col("feature"))
         .coalesce(1)
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**CSV_TEXT)
         .csv(path)
     )
     return coefficients.sparkSession.read.schema(coefficients.schema).option("header", True).csv(path)
@@ -59,7 +63,7 @@ def _write_read(df: DataFrame, path: str) -> DataFrame:
 
 
 def _export(df: DataFrame, path: str, order: list) -> None:
-    df.orderBy(*order).write.mode("overwrite").option("header", True).csv(path)
+    df.orderBy(*order).write.mode("overwrite").options(**CSV_TEXT).csv(path)
 
 
 def refresh_staging(staged: DataFrame, out_dir: str) -> DataFrame:
@@ -152,9 +156,7 @@ def write_fact_csv(fact: DataFrame, path: str) -> None:
     """
     (
         fact.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_TEXT)
         .option("emptyValue", "")
         .csv(path)
     )

@@ -261,7 +261,7 @@ def reshape_revenue_check(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest job over every export and return the fact table it wrote."""
     sheets, lines = _sheet_inputs(spark, folder)
-    return ingest.run_ingest(spark, sheets, lines, new_run_dir(spark, "ingest_sheets"))
+    return ingest.run_ingest(spark, sheets, lines, job_dir(spark, "ingest_sheets"))
 
 
 def sheet_dq_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,8 @@ def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return (
         spark.readStream.schema(schema.WEEKLY_FEED_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        # A copied file may carry any time, and must be read however old it looks.
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
 

@@ -62,6 +62,8 @@ def incremental_sheet_ingest(
     stream = (
         spark.readStream.schema(LANDED_SHEET_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        # A copied file may carry any time, and must be read however old it looks.
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
     query = (
