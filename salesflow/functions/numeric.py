@@ -98,21 +98,18 @@ def whole_number_text_to_int(c) -> Column:
     return F.when(whole, value.cast("int"))
 
 
-# Exact accumulation type for money totals: 28 integer and 10 fractional digits.
-EXACT_DECIMAL = "decimal(38,10)"
+# Exact accumulation type for money: ten fractional digits, and room for 10^10 values of 18 digits in a sum.
+EXACT_DECIMAL = "decimal(28,10)"
 
 
 def exact_sum(c) -> Column:
-    """A sum that does not depend on the order rows arrive in.
+    """A sum that does not depend on the order rows arrive in, for values of up to ten decimal places.
 
-    Values are summed as decimals (their shortest decimal forms) and the total
-    turned into a double, which is the correctly rounded total.  When any value
-    does not convert (NaN, infinities, beyond 28 integer digits) or the decimal
-    total overflows, the plain double sum is used instead, with its usual NaN
-    and infinity rules.
+    Their shortest decimal forms are summed exactly.  What such a form leaves of
+    a value (digits beyond the tenth place, NaN, infinities, very large values)
+    is summed apart as doubles and added, so nothing is dropped.
     """
-    c = _col(c)
+    c = _col(c).cast("double")
     dec = c.try_cast(EXACT_DECIMAL)
-    total = F.try_sum(dec)
-    converts = F.count_if(c.isNotNull() & dec.isNull()) == F.lit(0)
-    return F.when(converts & total.isNotNull(), total.cast("double")).otherwise(F.sum(c).cast("double"))
+    rest = F.sum(c - F.coalesce(dec.cast("double"), F.lit(0.0)))
+    return F.when(F.count(dec) > 0, F.sum(dec).cast("double")).otherwise(F.lit(0.0)) + rest

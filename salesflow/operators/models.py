@@ -160,7 +160,12 @@ def number_text(c: Column) -> Column:
     d = c.cast("double")
     whole = (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18))
     plain = F.regexp_replace(d.try_cast("decimal(38,17)").cast("string"), r"\.?0+$", "")
-    fraction = F.coalesce(plain, d.cast("string"))
+    # Small numbers: the digits of the scientific form behind as many zeros as its exponent asks for.
+    scientific = d.cast("string")
+    digits = F.regexp_replace(F.regexp_extract(scientific, r"([0-9.]+)E", 1), r"\.0$|\.", "")
+    zeros = F.repeat(F.lit("0"), F.regexp_extract(scientific, r"E-([0-9]+)$", 1).try_cast("int") - 1)
+    small = F.concat(F.regexp_extract(scientific, "^-", 0), F.lit("0."), zeros, digits)
+    fraction = F.when(scientific.contains("E-"), small).otherwise(F.coalesce(plain, scientific))
     return F.when(d.isNull(), F.lit("")).when(whole, d.cast("long").cast("string")).otherwise(fraction)
 
 

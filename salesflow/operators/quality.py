@@ -332,3 +332,15 @@ def audit_coverage(staged: DataFrame, scope: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def batch_lateness(feed: DataFrame, late_after_days: int = 28) -> DataFrame:
+    """Days from a row's week to its load, per staging batch: exact median, and rows later than `late_after_days`."""
+    lag = F.datediff(F.col("loaded_at").cast("date"), F.col("week_start_date"))
+    counted = feed.select("batch_id", "week_start_date", lag.alias("_lag")).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("staged_rows"),
+        F.count("week_start_date").alias("dated_rows"),
+        F.median("_lag").alias("median_lag_days"),
+        F.count_if(F.col("_lag") > late_after_days).alias("late_rows"),
+    )
+    return counted.withColumn("late_pct", sql_round(ratio("late_rows", "dated_rows") * 100))

@@ -121,6 +121,41 @@ def monthly_trend_by_country(clean: DataFrame) -> DataFrame:
     return monthly_trend(clean, keys=("country",))
 
 
+def weekly_anomalies(clean: DataFrame, earlier_weeks: int = 8, fewest_weeks: int = 4, factor: int = 3) -> DataFrame:
+    """Weeks whose revenue departs from the recent median of their country, state and sub-category.
+
+    The median is over the nearest `earlier_weeks` weeks with rows; with fewer
+    than `fewest_weeks` of them a week is not judged.  A week is `high` above
+    `factor` times the median and `low` below the median over `factor`, both
+    compared in exact decimals.
+    """
+    series = ["country", "state", "sub_category"]
+    weekly = (
+        clean.where(F.col("week_start_date").isNotNull())
+        .groupBy(*series, "week_start_date")
+        .agg(sql_round(exact_sum("revenue")).cast("decimal(28,2)").alias("_revenue"))
+    )
+    before = Window.partitionBy(*series).orderBy("week_start_date").rowsBetween(-earlier_weeks, -1)
+    judged = weekly.withColumn("_before", F.array_sort(F.collect_list("_revenue").over(before))).where(
+        F.size("_before") >= fewest_weeks
+    )
+    # Twice the median: the sum of the middle two values needs no further decimal place.
+    weeks = F.size("_before")
+    twice = F.get("_before", F.floor((weeks - 1) / 2).cast("int")) + F.get("_before", F.floor(weeks / 2).cast("int"))
+    judged = judged.withColumn("_twice", twice)
+    high = F.col("_revenue") * 2 > F.col("_twice") * factor
+    low = F.col("_revenue") * (2 * factor) < F.col("_twice")
+    revenue, median = F.col("_revenue").cast("double"), F.col("_twice").cast("double") / 2
+    return judged.where(high | low).select(
+        *series,
+        "week_start_date",
+        revenue.alias("weekly_revenue"),
+        median.alias("trailing_median"),
+        ratio(revenue, median).alias("ratio"),
+        F.when(high, "high").otherwise("low").alias("direction"),
+    )
+
+
 def demographic_summary(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Revenue by age band, gender, product category and sub-category."""
     return clean.groupBy(*keys, "age_band", "customer_gender", "product_category", "sub_category").agg(

@@ -57,7 +57,8 @@ def write_coefficient_file(coefficients: DataFrame, out_dir: str) -> DataFrame:
     return coefficients.sparkSession.read.schema(coefficients.schema).option("header", True).csv(path)
 
 
-def _write_read(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a table, replacing what an earlier run wrote there, and return it as written."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -68,7 +69,7 @@ def _export(df: DataFrame, path: str, order: list) -> None:
 
 def refresh_staging(staged: DataFrame, out_dir: str) -> DataFrame:
     """Replace the staging table `stg_sales_raw` with `staged` and return the table as written."""
-    return _write_read(staged.select(*schema.FACT_COLUMNS), f"{out_dir.rstrip('/')}/stg_sales_raw")
+    return write_table(staged.select(*schema.FACT_COLUMNS), f"{out_dir.rstrip('/')}/stg_sales_raw")
 
 
 def report_orders() -> dict[str, list]:
@@ -96,8 +97,8 @@ def fit_models(monthly: DataFrame, demographic: DataFrame, out_dir: str) -> Data
     monthly = checkpointed(monthly)
 
     def trend() -> DataFrame:
-        fit = _write_read(models.trend_fit(monthly), f"{out}/work/trend_fit")
-        summary = _write_read(models.trend_summary(monthly), f"{out}/trend_summary")
+        fit = write_table(models.trend_fit(monthly), f"{out}/work/trend_fit")
+        summary = write_table(models.trend_summary(monthly), f"{out}/trend_summary")
         write_trend_file(fit, summary, out)
         return fit
 
@@ -121,7 +122,7 @@ def publish_reports(spark: SparkSession, staged: DataFrame, scope: DataFrame, ou
     """
     out = out_dir.rstrip("/")
     stg = refresh_staging(staged, out)
-    clean = _write_read(quality.sales_clean(stg, scope), f"{out}/sales_clean")
+    clean = write_table(quality.sales_clean(stg, scope), f"{out}/sales_clean")
 
     views = {
         "vw_state_financials": reports.state_financials(clean),
@@ -143,7 +144,7 @@ def publish_reports(spark: SparkSession, staged: DataFrame, scope: DataFrame, ou
     }
     for report, order in report_orders().items():
         steps[f"export_{report}"] = (
-            lambda report=report, order=order: _export(spark.table(f"vw_{report}"), f"{out}/exports/{report}", order)
+            lambda report=report, order=order: _export(views[f"vw_{report}"], f"{out}/exports/{report}", order)
         )
     run_together(steps)
     return clean

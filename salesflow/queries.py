@@ -13,7 +13,7 @@ from salesflow.operators import derive, models, quality, reports, reshape
 from salesflow.plans import ingest, publish
 from salesflow.session import checkpointed, job_dir, new_run_dir
 from salesflow.sources import sheets as sheet_source
-from salesflow.sources import tables
+from salesflow.sources import tables, wide_csv
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +65,8 @@ def staged_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged rows that pass every quality rule."""
-    return _clean(spark, folder)
+    """Write the clean table, the staged rows that pass every quality rule, and return it."""
+    return publish.write_table(_clean(spark, folder), job_dir(spark, "sales_clean"))
 
 
 def out_of_scope_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,6 +126,11 @@ def approx_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_duplicate_keys(_staged(spark, folder))
 
 
+def batch_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after their week the rows of each staging batch were loaded."""
+    return quality.batch_lateness(tables.weekly_segments(spark, folder))
+
+
 def age_band_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows per age band."""
     return quality.age_band_coverage(_staged(spark, folder))
@@ -154,6 +159,11 @@ def monthly_trend_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_trend_by_country(_clean(spark, folder))
 
 
+def weekly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks whose revenue departs sharply from their series' recent median."""
+    return reports.weekly_anomalies(_clean(spark, folder))
+
+
 def demographic_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by age band, gender, category and sub-category."""
     return reports.demographic_summary(_clean(spark, folder))
@@ -197,6 +207,11 @@ def _stages(
     return ingest.sheet_stages(*_sheet_inputs(spark, folder), keep_null_keys=keep_null_keys, reuse=reuse)
 
 
+def wide_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and cells of the raw CSV exports."""
+    return wide_csv.split_files(tables.read_table(spark, folder, "csv_exports"))
+
+
 def validate_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Reader and missing dimension columns of every export file."""
     return sheet_source.validate_sheets(*_sheet_inputs(spark, folder))

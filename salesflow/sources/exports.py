@@ -32,7 +32,7 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """All export files under `path` as `(sheets, sheet_lines)`, each file read by its type."""
     files = list_files(spark, path)
     is_csv = file_suffix(F.col("file_name")).isin(".csv", "")
-    csv_lines = read_csv_lines(spark, path, keep=is_csv).select("sheet_id", "line_no", "cells")
+    csv_lines = read_csv_lines(spark, path, keep=is_csv)
     books = read_workbooks(spark, path).select(sheet_id_of(F.col("path")).alias("sheet_id"), "line_no", "cells")
     lines = csv_lines.unionByName(books)
     return files.select(*schema.SHEETS_SCHEMA.fieldNames()), lines

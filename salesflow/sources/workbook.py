@@ -31,7 +31,8 @@ _NS = {
 }
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
-_EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+# Day 0 of the two date systems a workbook can use.
+_EPOCH_1900, _EPOCH_1904 = dt.datetime(1899, 12, 30), dt.datetime(1904, 1, 1)
 
 WORKBOOK_LINE_SCHEMA = T.StructType(
     [
@@ -51,7 +52,14 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """Plain or formatted text, without the phonetic guide beside it."""
+    return "".join(t.text or "" for t in [*node.findall("m:t", _NS), *node.findall("m:r/m:t", _NS)])
+
+
+def _epoch(zf: zipfile.ZipFile) -> dt.datetime:
+    properties = ElementTree.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    later = properties is not None and properties.get("date1904", "0") in ("1", "true")
+    return _EPOCH_1904 if later else _EPOCH_1900
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
@@ -82,9 +90,9 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return dates
 
 
-def _number_text(value: str, is_date: bool) -> str:
-    if is_date:
-        stamp = _EXCEL_EPOCH + dt.timedelta(days=float(value))
+def _number_text(value: str, epoch: dt.datetime | None) -> str:
+    if epoch:
+        stamp = epoch + dt.timedelta(days=float(value))
         return stamp.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
     number = float(value)
     return str(int(number)) if number.is_integer() and abs(number) < 2**63 else repr(number)
@@ -97,7 +105,7 @@ def decode_workbook(content: bytes) -> tuple[list[list[str | None]], list[int]]:
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
-        date_styles = _date_styles(zf)
+        date_styles, epoch = _date_styles(zf), _epoch(zf)
         sheet = ElementTree.fromstring(zf.read(_first_sheet_path(zf)))
     rows: dict[int, list[str | None]] = {}
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
@@ -118,7 +126,7 @@ def decode_workbook(content: bytes) -> tuple[list[list[str | None]], list[int]]:
             elif kind in ("str", "e"):
                 value = v.text
             else:
-                value = _number_text(v.text, int(c.get("s", "0")) in date_styles)
+                value = _number_text(v.text, epoch if int(c.get("s", "0")) in date_styles else None)
             cells.extend([None] * (idx - len(cells) + 1))
             cells[idx] = value
         rows[r] = cells
