@@ -149,26 +149,29 @@ def _prefix_sharing(texts: DataFrame) -> DataFrame:
             new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (sizes[1:] != sizes[:-1])])
             start = np.flatnonzero(new)
             hub = names[start[np.cumsum(new) - 1]]
-            merged = ~new & np.repeat(np.diff(np.append(start, len(keys))) > PAIRED, np.diff(np.append(start, len(keys))))
+            alike = np.diff(np.append(start, len(keys)))
+            alike = np.repeat(np.where(alike > PAIRED, alike, 1), alike)
+            merged = ~new & (alike > 1)
             shared = np.unique(np.stack([names[merged], hub[merged]]), axis=1)
-            # Many sets with one shingle and size go on as one row; their pairs with it have no shingle.
+            # Many sets with one shingle and size go on as one row that counts them all; their pairs with it have no shingle.
             none = pa.nulls(shared.shape[1], pa.int64())
             columns = [
                 pa.concat_arrays([pa.array(keys[~merged]), none]),
                 pa.concat_arrays([pa.array(sizes[~merged]), none]),
                 pa.array(np.concatenate([names[~merged], shared[0]])),
                 pa.array(np.concatenate([names[~merged], shared[1]])),
+                pa.concat_arrays([pa.array(alike[~merged]), none]),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "size", "a", "b"])
+            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "size", "a", "b", "alike"])
 
-    rows = texts.mapInArrow(prefixes, "shingle long, size long, a long, b long")
+    rows = texts.mapInArrow(prefixes, "shingle long, size long, a long, b long, alike long")
     # Rows without a shingle are spread by their own values and stand alone.
     rows = rows.withColumn("key", F.coalesce("shingle", F.xxhash64("a", "b")))
     by_size = Window.partitionBy("key").orderBy("size", "a")
     shared = rows.withColumns({"before": F.lag("a").over(by_size), "after": F.lead("a").over(by_size)}).where(
         "shingle is null or before is not null or after is not null"
     )
-    shared = shared.withColumn("members", F.count("*").over(Window.partitionBy("key")))
+    shared = shared.withColumn("members", F.sum("alike").over(Window.partitionBy("key")))
 
     def earlier(k: int) -> Column:
         fits = 100 * F.lag("size", k).over(by_size) >= PERCENT * F.col("size")
