@@ -4,7 +4,8 @@ A rule names a host, with its subdomains, and the start of a path; the longest
 rule that fits a page decides.  A page that no rule fits may still be another
 name of one that a rule blocks: canonical links and refresh redirects in the
 pages' HTML connect addresses, and all addresses of a connected component get
-one verdict.  An allow rule anywhere in the component outweighs block rules.
+one verdict.  Pages that differ in their query string are different addresses,
+though rules look at host and path alone.  An allow rule anywhere in the component outweighs block rules.
 """
 
 from __future__ import annotations
@@ -41,6 +42,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^?#]*)", 1)
 
 
+def query_of(url: Column) -> Column:
+    """The query string with its `?`, up to `#`; empty if there is none."""
+    return F.regexp_extract(_after_scheme(url), r"^[^?#]*(\?[^#]*)", 1)
+
+
 def _after_scheme(url: Column) -> Column:
     at = F.instr(url, "://")
     return F.coalesce(F.when(at > 0, F.substring(url, at + 3, F.length(url))), F.lit(""))
@@ -75,27 +81,29 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     Pages without a rule get their component's verdict, and `allow` if that has
     none either.  Null URLs, and those without `://`, have an empty host and path.
     """
-    host, path = host_of(F.col("url")), path_of(F.col("url"))
-    judged = pages.select("page_id", host.alias("host"), path.alias("path"), "html").withColumn(
-        "found", longest_rule(rules, F.col("host"), F.col("path"))
-    )
+    address = ["host", "path", "query"]
+
+    def parts(url: Column) -> list[Column]:
+        return [part(url).alias(name) for part, name in zip((host_of, path_of, query_of), address, strict=True)]
+
+    judged = pages.select("page_id", *parts(F.col("url")), "html").withColumn("found", longest_rule(rules, F.col("host"), F.col("path")))
     names_other = F.lower("html").contains("canonical") | F.lower("html").contains("refresh")
     target = F.explode(_targets(F.col("host")))
     linked = written(
         judged.where(names_other & (F.col("host") != ""))
-        .select("host", "path", target.alias("url"))
-        .select("host", "path", host.alias("to_host"), path.alias("to_path"))
+        .select(F.struct(*address).alias("page"), target.alias("url"))
+        .select("page", F.struct(*parts(F.col("url"))).alias("target"))
         .distinct(),
         "page-links",
     )
-    ends = linked.select("host", "path").unionByName(linked.select(F.col("to_host").alias("host"), F.col("to_path").alias("path")))
-    groups = components(linked.select(F.xxhash64("host", "path").alias("a"), F.xxhash64("to_host", "to_path").alias("b")))
-    addresses = ends.distinct().withColumn("node", F.xxhash64("host", "path")).join(groups, "node")
+    ends = linked.select("page.*").unionByName(linked.select("target.*"))
+    groups = components(linked.select(F.xxhash64("page").alias("a"), F.xxhash64("target").alias("b")))
+    addresses = ends.distinct().withColumn("node", F.xxhash64(F.struct(*address))).join(groups, "node")
     # `allow` sorts before `block`, so the least verdict is the one that counts.
     verdicts = addresses.groupBy("component").agg(
         F.min(longest_rule(rules, F.col("host"), F.col("path"))["verdict"]).alias("carried")
     )
-    carried = addresses.join(verdicts, "component").select("host", "path", "carried").where("carried is not null")
-    return judged.drop("html").join(carried, ["host", "path"], "left").select(
+    carried = addresses.join(verdicts, "component").select(*address, "carried").where("carried is not null")
+    return judged.drop("html").join(carried, address, "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", "carried", F.lit(ALLOW)).alias("verdict")
     )
