@@ -10,8 +10,13 @@ though rules look at host and path alone.  An allow rule anywhere in the compone
 
 from __future__ import annotations
 
+import html
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +24,10 @@ from salesflow.llm.components import components
 from salesflow.llm.storage import written
 
 ALLOW, BLOCK = "allow", "block"
-CANONICAL = r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
-HREF = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+TAG = r"(?i)<(?:link|meta|base)\b[^>]*>"
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+#: What follows the seconds in the content of a refresh tag.
+REFRESH = re.compile(r"""\s*[\d.]*\s*[;,]?\s*(?:url\s*=\s*)?(?:"([^"]*)|'([^']*)|(.*))""", re.IGNORECASE | re.DOTALL)
 
 
 class Rule(NamedTuple):
@@ -62,17 +68,36 @@ def longest_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     return found
 
 
-def _targets(host: Column) -> Column:
-    """Full URLs that a page names as its own address; relative ones other than from the host's root are left out."""
-    canonical = F.transform(F.regexp_extract_all("html", F.lit(CANONICAL), F.lit(0)), lambda tag: F.regexp_extract(tag, HREF, 1))
-    refresh = F.regexp_extract_all("html", F.lit(REFRESH), F.lit(1))
-    full = F.transform(
-        F.concat(canonical, refresh),
-        lambda url: F.when(url.startswith("//"), F.concat(F.lit("http:"), url))
-        .when(url.startswith("/"), F.concat(F.lit("http://"), host, url))
-        .otherwise(url),
-    )
-    return F.filter(full, lambda url: F.instr(url, "://") > 0)
+def _joined(base: str, link: str) -> str:
+    """`link` as a full URL, seen from `base`; empty if it is none."""
+    try:
+        return urljoin(base, link.strip())
+    except ValueError:
+        return ""
+
+
+def named_addresses(url: str, tags: list[str]) -> list[str]:
+    """Full URLs that the `link`, `meta` and `base` tags of the page at `url` name as its own address."""
+    links, base = [], None
+    for tag in tags:
+        found = {}
+        for name, *values in ATTRIBUTE.findall(tag):
+            found.setdefault(name.lower(), html.unescape("".join(values)))
+        kind = tag[1:5].lower()
+        if kind == "base" and base is None:
+            base = found.get("href")
+        elif kind == "link" and "canonical" in found.get("rel", "").lower().split():
+            links.append(found.get("href", ""))
+        elif kind == "meta" and found.get("http-equiv", "").strip().lower() == "refresh":
+            links.append("".join(part or "" for part in REFRESH.match(found.get("content", "")).groups()))
+    base = _joined(url, base or "") or url
+    return [full for link in links if link.strip() and "://" in (full := _joined(base, link))]
+
+
+def _targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = [(row["url"], target) for row in batch.to_pylist() for target in named_addresses(row["url"], row["tags"])]
+        yield pa.RecordBatch.from_arrays([pa.array(side, pa.string()) for side in (zip(*pairs, strict=True) if pairs else ([], []))], names=["url", "target"])
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -86,13 +111,13 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     def parts(url: Column) -> list[Column]:
         return [part(url).alias(name) for part, name in zip((host_of, path_of, query_of), address, strict=True)]
 
-    judged = pages.select("page_id", *parts(F.col("url")), "html").withColumn("found", longest_rule(rules, F.col("host"), F.col("path")))
+    judged = pages.select("page_id", *parts(F.col("url"))).withColumn("found", longest_rule(rules, F.col("host"), F.col("path")))
     names_other = F.lower("html").contains("canonical") | F.lower("html").contains("refresh")
-    target = F.explode(_targets(F.col("host")))
+    tags = pages.where(names_other & (host_of(F.col("url")) != "")).select("url", F.regexp_extract_all("html", F.lit(TAG), F.lit(0)).alias("tags"))
     linked = written(
-        judged.where(names_other & (F.col("host") != ""))
-        .select(F.struct(*address).alias("page"), target.alias("url"))
-        .select("page", F.struct(*parts(F.col("url"))).alias("target"))
+        tags.mapInArrow(_targets, "url string, target string")
+        .select(F.struct(*parts(F.col("url"))).alias("page"), F.struct(*parts(F.col("target"))).alias("target"))
+        .where("target.host <> ''")
         .distinct(),
         "page-links",
     )
@@ -104,6 +129,6 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
         F.min(longest_rule(rules, F.col("host"), F.col("path"))["verdict"]).alias("carried")
     )
     carried = addresses.join(verdicts, "component").select(*address, "carried").where("carried is not null")
-    return judged.drop("html").join(carried, address, "left").select(
+    return judged.join(carried, address, "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", "carried", F.lit(ALLOW)).alias("verdict")
     )

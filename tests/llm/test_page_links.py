@@ -21,3 +21,18 @@ def test_query_strings_tell_pages_apart(spark):
         ("http://a.example/view?id=1#top", None),
     ]
     assert verdicts(spark, pages) == ["block", "allow", "allow", "block"]
+
+
+def test_relative_links_and_refresh_tags_in_any_order(spark):
+    bad = '<link rel="canonical" href="http://bad.example/1">'
+    pages = [
+        ("http://a.example/en/next.html", bad),
+        ("http://a.example/en/this.html?id=1", "<link href=next.html rel=canonical>"),
+        ("http://a.example/fr/x", """<meta content="0; URL='../en/next.html'" http-equiv="Refresh">"""),
+        ("http://b.example/view?id=2&n=1", bad),
+        ("http://b.example/view?id=1", '<link rel="canonical" href="?id=2&amp;n=1">'),
+        ("http://c.example/", '<base href="http://a.example/en/"><link rel="canonical" href="next.html">'),
+        ("http://d.example/", '<meta http-equiv="refresh" content="30"><link rel="next" href="http://bad.example/2">'),
+        ("http://e.example/", '<link rel="canonical" href="http://[broken">'),
+    ]
+    assert verdicts(spark, pages) == ["block"] * 6 + ["allow"] * 2
