@@ -2,8 +2,8 @@
 
 Repeated text compresses far better than prose, and encoded or random text far
 worse.  A document passes when the Zstandard ratio (compressed bytes / bytes)
-of the whole text, and of most of its fixed-size chunks, lies inside the band
-for that length: short inputs compress less, so their band lies higher.
+of the whole text, and of the chunks that make up most of it, lies inside the
+band for that length: short inputs compress less, so their band lies higher.
 
 Two plain rules come first: at least `MIN_WORDS` words, and at most half of the
 words inside three-word runs that the text holds more than once.
@@ -23,9 +23,11 @@ from salesflow.llm import words
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 CHUNK_BYTES = 2048
+#: A shorter rest belongs to the chunk before it: so few bytes of prose hardly compress, and have no band.
+MIN_CHUNK_BYTES = 128
 #: Smallest byte length of each band, and the lowest and highest ratio allowed there.
 BANDS = ((0, 0.25, 0.95), (512, 0.22, 0.85), (1024, 0.20, 0.75), (4096, 0.15, 0.70), (32768, 0.12, 0.68))
-#: A document fails when more than this share of its chunks lies outside their band.
+#: A document fails when chunks with more than this share of its bytes lie outside their band.
 MAX_BAD_CHUNKS = 0.5
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -48,7 +50,7 @@ def _ratio(compressor: zstandard.ZstdCompressor, text: memoryview) -> float:
 
 
 def _compression(texts: words.Texts, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the texts numbered `rows`: ratio of the whole, share of chunks outside their band, and the verdict."""
+    """For the texts numbered `rows`: ratio of the whole, share of bytes in chunks outside their band, and the verdict."""
     compressor = zstandard.ZstdCompressor(level=1, write_content_size=False)
     ratio, bad, passed = np.full(len(rows), np.nan), np.zeros(len(rows)), np.zeros(len(rows), bool)
     data = memoryview(texts.data)
@@ -57,9 +59,10 @@ def _compression(texts: words.Texts, rows: np.ndarray) -> tuple[np.ndarray, np.n
         ratio[k] = _ratio(compressor, data[begin:end])
         passed[k] = inside_band(end - begin, ratio[k])
         if end - begin > CHUNK_BYTES:
-            cuts = range(begin, end - CHUNK_BYTES + 1, CHUNK_BYTES)
-            chunks = np.array([_ratio(compressor, data[cut : cut + CHUNK_BYTES]) for cut in cuts])
-            bad[k] = 1 - inside_band(np.full(len(chunks), CHUNK_BYTES), chunks).mean()
+            cuts = [*range(begin, end - MIN_CHUNK_BYTES + 1, CHUNK_BYTES), end]
+            chunks = np.array([_ratio(compressor, data[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+            sizes = np.diff(cuts)
+            bad[k] = sizes[~inside_band(sizes, chunks)].sum() / (end - begin)
     return ratio, bad, passed & (bad <= MAX_BAD_CHUNKS)
 
 
