@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from salesflow.llm import words
 
 MAX_PIECE_BYTES = 12
+#: Longer words are learned in parts.
+MAX_PART_BYTES = 64
 #: At most about this many documents of each language are used to fit the model.
 SAMPLE_DOCS = 3000
 #: The most frequent words of each language in that sample.
@@ -53,15 +55,26 @@ def vocabulary(path: str) -> list[bytes]:
     return sorted(p for p in pieces if 0 < len(p) <= MAX_PIECE_BYTES and not NOT_LETTERS[np.frombuffer(p, np.uint8)].any())
 
 
+def word_parts(word: bytes) -> list[bytes]:
+    """`word` cut between characters into parts of at most `MAX_PART_BYTES`; scripts without spaces have long words."""
+    parts = []
+    while len(word) > MAX_PART_BYTES:
+        cut = MAX_PART_BYTES
+        while word[cut] & 0xC0 == 0x80:
+            cut -= 1
+        parts.append(word[:cut])
+        word = word[cut:]
+    return [*parts, word]
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in words.text_batches(batches):
         found = words.words_of(texts, NOT_LETTERS)
         lower, counts = texts.data.tobytes().lower(), {}
         langs = np.repeat(batch.column("lang").to_numpy(zero_copy_only=False), np.diff(found.first))
         for lang, a, b in zip(langs, found.starts.tolist(), found.ends.tolist(), strict=True):
-            key = (lang, lower[a:b]) if b - a <= 64 else None
-            counts[key] = counts.get(key, 0) + 1
-        counts.pop(None, None)
+            for part in word_parts(lower[a:b]) if b - a > MAX_PART_BYTES else (lower[a:b],):
+                counts[lang, part] = counts.get((lang, part), 0) + 1
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([lang for lang, _ in counts], pa.string()),
