@@ -35,6 +35,10 @@ CACHE_WORDS = 400_000
 #: Share of a piece's probability taken from all languages together, so none is zero.
 SHARED = 0.02
 UNKNOWN = "und"
+#: A text is foreign if its fit lies this many times farther below the median of its language than the worst hundredth does,
+FIT_SPREAD = 3
+#: and its letters are less likely than the median to this power.
+FIT_POWER = 1.5
 
 #: Words are runs of ASCII letters and of bytes of other characters.
 NOT_LETTERS = np.array([not (chr(b).isalpha() and b < 128 or b >= 128) for b in range(256)])
@@ -85,26 +89,33 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _sample(labelled: DataFrame) -> DataFrame | None:
+    """About `SAMPLE_DOCS` documents of each language, or all if there are fewer; None without a labelled text."""
+    labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return None
+    shares = {lang: min(1.0, SAMPLE_DOCS / count) for lang, count in sizes.items()}
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
+    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def fit(labelled: DataFrame, vocabulary_path: str) -> LanguageModel | None:
     """Fit the piece probabilities of each language of `labelled` (`text`, `lang`); None without a labelled word.
 
     The sample holds about `SAMPLE_DOCS` documents of each language, whatever
     the size of the input; its words are counted on Spark.
     """
-    labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    if not sizes:
+    sample = _sample(labelled)
+    if sample is None:
         return None
-    shares = {lang: min(1.0, SAMPLE_DOCS / count) for lang, count in sizes.items()}
-    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     counted = sample.mapInArrow(_word_counts, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     rows = counted.withColumn("place", place).where(F.col("place") <= SAMPLE_WORDS).collect()
     pieces = vocabulary(vocabulary_path)
     number = {piece: k for k, piece in enumerate(pieces)}
     fitted = {}
-    for lang in sorted(sizes):
+    for lang in sorted({row["lang"] for row in rows}):
         sample_words = [(bytes(row["word"]), row["n"]) for row in rows if row["lang"] == lang]
         if sample_words:
             fitted[lang] = _fit_pieces(sample_words, number)
@@ -173,8 +184,8 @@ def word_log_chances(word: bytes, pieces: dict[bytes, tuple[float, ...]], langua
     return [math.log(max(total, 1e-300)) + more for total, more in zip(sums[-1], scale, strict=True)]
 
 
-def _scorer(model: LanguageModel) -> Callable[[words.Texts], np.ndarray]:
-    """A function from texts to the log-probability of each text in each language."""
+def _scorer(model: LanguageModel) -> Callable[[words.Texts], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to the log-probability of each text in each language, and the bytes of its words."""
 
     def log_chances(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         spans = zip(starts.tolist(), ends.tolist(), strict=True)
@@ -187,39 +198,53 @@ def _scorer(model: LanguageModel) -> Callable[[words.Texts], np.ndarray]:
         rows = table.rows(texts, found)
         sums = np.zeros((len(rows) + 1, len(model.languages)))
         np.cumsum(table.values[rows], axis=0, dtype=float, out=sums[1:])
-        return sums[found.first[1:]] - sums[found.first[:-1]]
+        return sums[found.first[1:]] - sums[found.first[:-1]], words.per_text(found.ends - found.starts, found.first)
 
     return score
 
 
 def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """`docs` with `lang_pred` and `score`, the winner's probability with all languages equally likely before.
+    """`docs` with `lang_pred`, `score` and `fit`.
 
-    Texts that are null or hold no letter get `und` and score 0, as does every
+    `score` is the winner's probability with all languages equally likely
+    before; `fit` is the text's log-probability in it for each byte of its words.
+    Texts that are null or hold no letter get `und`, score 0 and fit 0, as does every
     text if there is no model.  Columns of `docs` with these names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "fit")
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "fit": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score, languages = _scorer(shared.value), np.array(shared.value.languages, object)
         for batch, texts in words.text_batches(batches):
-            logs = score(texts)
+            logs, size = score(texts)
             odds = np.exp(logs - logs.max(axis=1, keepdims=True))
             columns = [
                 pa.array(languages[logs.argmax(axis=1)], pa.string()),
                 pa.array(1 / odds.sum(axis=1)),
+                pa.array(logs.max(axis=1) / np.maximum(size, 1)),
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, "lang_pred", "score", "fit"])
 
-    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("fit", T.DoubleType())]
     schema = T.StructType([*docs.schema.fields, *added])
     return docs.mapInArrow(predict, schema).withColumns(
         {
             "lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(UNKNOWN),
             "score": F.when(has_letter, F.col("score")).otherwise(0.0),
+            "fit": F.when(has_letter, F.col("fit")).otherwise(0.0),
         }
     )
+
+
+def least_fits(labelled: DataFrame, model: LanguageModel | None) -> dict[str, float]:
+    """For each language, the `fit` below which a text is in none of the model's languages, from labelled texts."""
+    sample = None if model is None else _sample(labelled)
+    if sample is None:
+        return {}
+    known = predict_language(sample, model).where("lang = lang_pred").groupBy("lang")
+    found = known.agg(F.percentile("fit", F.lit(0.5)).alias("median"), F.percentile("fit", F.lit(0.01)).alias("low")).collect()
+    return {row["lang"]: min(row["median"] - FIT_SPREAD * (row["median"] - row["low"]), FIT_POWER * row["median"]) for row in found}

@@ -84,7 +84,7 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a fifth of them is held out from fitting."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", (fold("doc_id", 5) == 0).alias("held_out"))
     model = language.fit(docs.where("not held_out"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return language.predict_language(docs.drop("lang"), model).drop("text")
+    return language.predict_language(docs.drop("lang"), model).drop("text", "fit")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
