@@ -8,6 +8,7 @@ ids, decoded bytes) stand in for them, so results stay small to compare.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +18,19 @@ from salesflow.llm import (
     byte_pairs,
     compression,
     language,
+    license_scan,
     near_duplicates,
     packing,
     secret_scan,
     token_files,
     toxicity,
     url_filter,
+    vector_codes,
     vector_search,
+    whitening,
 )
+from salesflow.llm.storage import written
+from salesflow.operators.joins import lookup_join
 from salesflow.session import new_run_dir
 from salesflow.sources.tables import read_table
 
@@ -121,3 +127,50 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     weights = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, weights).drop("text")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses of every document: named by phrases, and by notices copied into the text."""
+    found = license_scan.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    starts, named = F.col("phrases.start"), F.col("phrases.label")
+    copied = F.filter("notices", lambda notice: notice["whole"])["label"]
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        license_scan.labels_of(named).alias("base_labels"),
+        license_scan.labels_of(named, copied).alias("labels"),
+        F.coalesce(F.array_max(F.col("notices.share")), F.lit(0.0)).alias("score"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened components, one row each, with how well the whitening worked."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit_whitening(vectors)
+    shares = F.array(*[F.lit(float(share)) for share in fitted.explained]) if fitted else F.array().cast("array<double>")
+    rows = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count if fitted else 0).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(vectors, fitted)).alias("identity_error"),
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 codebook numbers, with its error and that of all embeddings with its label."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = written(vector_codes.encode_vectors(vectors, books), "vector-codes")
+    keys = {"no_label": F.col("label").isNull(), "label": F.coalesce("label", F.lit(0))}
+    coded = coded.withColumns(keys)
+    errors = coded.groupBy(*keys).agg(F.sum("error").alias("label_error"))
+    found = lookup_join(coded, errors, list(keys), "left", salt_by=["vec_id"])
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
