@@ -11,18 +11,18 @@ from __future__ import annotations
 
 import base64
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesflow.llm import words
+from salesflow.llm.worker import held
 
-MAX_PIECE_BYTES = 12
 #: Longer words are learned in parts.
 MAX_PART_BYTES = 64
 #: At most about this many documents of each language are used to fit the model.
@@ -35,11 +35,16 @@ CACHE_WORDS = 400_000
 #: Share of a piece's probability taken from all languages together, so none is zero.
 SHARED = 0.02
 UNKNOWN = "und"
+LETTER = r"\p{L}"
+#: Documents whose best language is less likely than this are in none for certain.
+MIN_SCORE = 0.5
 #: A text is foreign if its fit lies this many times farther below the median of its language than the worst hundredth does,
 FIT_SPREAD = 3
 #: and its letters are less likely than the median to this power.
 FIT_POWER = 1.5
 
+JUDGED = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "fit": pa.float64()})
+
 #: Words are runs of ASCII letters and of bytes of other characters.
 NOT_LETTERS = np.array([not (chr(b).isalpha() and b < 128 or b >= 128) for b in range(256)])
 
@@ -49,6 +54,8 @@ class LanguageModel(NamedTuple):
 
     languages: list[str]
     pieces: dict[bytes, tuple[float, ...]]
+    #: Tells fitted models apart in Python workers.
+    name: str = ""
 
 
 def vocabulary(path: str) -> list[bytes]:
@@ -56,7 +63,7 @@ def vocabulary(path: str) -> list[bytes]:
     with open(path, "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]).strip(b" ").lower() for line in lines if line.strip()}
     pieces |= {bytes([b]) for b in range(256)}
-    return sorted(p for p in pieces if 0 < len(p) <= MAX_PIECE_BYTES and not NOT_LETTERS[np.frombuffer(p, np.uint8)].any())
+    return sorted(p for p in pieces if p and not NOT_LETTERS[np.frombuffer(p, np.uint8)].any())
 
 
 def word_parts(word: bytes) -> list[bytes]:
@@ -124,17 +131,17 @@ def fit(labelled: DataFrame, vocabulary_path: str) -> LanguageModel | None:
     table = np.stack(list(fitted.values()), axis=1)
     base = table.mean(axis=1, keepdims=True) + 1e-3 / len(pieces)
     table = (1 - SHARED) * table + SHARED * base / base.sum()
-    return LanguageModel(list(fitted), {piece: tuple(row) for piece, row in zip(pieces, table.tolist(), strict=True)})
+    return LanguageModel(list(fitted), {piece: tuple(row) for piece, row in zip(pieces, table.tolist(), strict=True)}, uuid.uuid4().hex)
 
 
 def _fit_pieces(sample: list[tuple[bytes, int]], number: dict[bytes, int]) -> np.ndarray:
     """Expectation maximisation over all segmentations of the counted words."""
-    width = max(len(word) for word, _ in sample) + 1
+    width, longest = max(len(word) for word, _ in sample) + 1, max(map(len, number))
     arcs = [
         (b, k * width + a, k * width + b, number[word[a:b]])
         for k, (word, _) in enumerate(sample)
         for a in range(len(word))
-        for b in range(a + 1, min(len(word), a + MAX_PIECE_BYTES) + 1)
+        for b in range(a + 1, min(len(word), a + longest) + 1)
         if word[a:b] in number
     ]
     ends, source, target, piece = np.array(sorted(arcs)).T
@@ -159,15 +166,15 @@ def _fit_pieces(sample: list[tuple[bytes, int]], number: dict[bytes, int]) -> np
     return chance
 
 
-def word_log_chances(word: bytes, pieces: dict[bytes, tuple[float, ...]], languages: int) -> list[float]:
-    """Log-probability of a word in each language, over all its segmentations.
+def word_log_chances(word: bytes, pieces: dict[bytes, tuple[float, ...]], languages: int, longest: int) -> list[float]:
+    """Log-probability of a word in each language, over all its segmentations into pieces of up to `longest` bytes.
 
     Sums are rescaled on the way, so words of any length have a finite score.
     """
     sums, scale = [[1.0] * languages], [0.0] * languages
     for end in range(1, len(word) + 1):
         total = [0.0] * languages
-        for back in range(1, min(len(sums), MAX_PIECE_BYTES) + 1):
+        for back in range(1, min(len(sums), longest) + 1):
             chances = pieces.get(word[end - back : end])
             if chances:
                 before = sums[-back]
@@ -175,7 +182,7 @@ def word_log_chances(word: bytes, pieces: dict[bytes, tuple[float, ...]], langua
                     total[k] += before[k] * chances[k]
         sums.append(total)
         if end % 16 == 0:
-            sums = sums[-MAX_PIECE_BYTES:]
+            sums = sums[-longest:]
             for k in range(languages):
                 top = max(row[k] for row in sums) or 1e-300
                 scale[k] += math.log(top)
@@ -187,9 +194,11 @@ def word_log_chances(word: bytes, pieces: dict[bytes, tuple[float, ...]], langua
 def _scorer(model: LanguageModel) -> Callable[[words.Texts], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to the log-probability of each text in each language, and the bytes of its words."""
 
+    longest = max(map(len, model.pieces))
+
     def log_chances(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         spans = zip(starts.tolist(), ends.tolist(), strict=True)
-        return np.array([word_log_chances(data[a:b].tobytes().lower(), model.pieces, len(model.languages)) for a, b in spans])
+        return np.array([word_log_chances(data[a:b].tobytes().lower(), model.pieces, len(model.languages), longest) for a, b in spans])
 
     table = words.WordTable(len(model.languages), log_chances, CACHE_WORDS)
 
@@ -203,6 +212,30 @@ def _scorer(model: LanguageModel) -> Callable[[words.Texts], tuple[np.ndarray, n
     return score
 
 
+def _judged(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
+    """Struct `lang_pred`, `score` and `fit` of a text; only the text itself is sent to Python."""
+    shared, name = spark.sparkContext.broadcast(model), model.name
+
+    @F.arrow_udf("lang_pred string, score double, fit double")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        score = held(("language", name), lambda: _scorer(shared.value))
+        languages = np.array(shared.value.languages, object)
+        for batch in batches:
+            parts = [pa.array([], JUDGED)]
+            for _, texts in words.text_batches([pa.record_batch([batch], names=["text"])]):
+                logs, size = score(texts)
+                odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+                columns = [
+                    pa.array(languages[logs.argmax(axis=1)], pa.string()),
+                    pa.array(1 / odds.sum(axis=1)),
+                    pa.array(logs.max(axis=1) / np.maximum(size, 1)),
+                ]
+                parts.append(pa.StructArray.from_arrays(columns, names=JUDGED.names))
+            yield pa.concat_arrays(parts)
+
+    return judge(text)
+
+
 def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """`docs` with `lang_pred`, `score` and `fit`.
 
@@ -211,33 +244,15 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     Texts that are null or hold no letter get `und`, score 0 and fit 0, as does every
     text if there is no model.  Columns of `docs` with these names are replaced.
     """
-    docs = docs.drop("lang_pred", "score", "fit")
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    none = {"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "fit": F.lit(0.0)}
+    docs = docs.drop(*none)
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "fit": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score, languages = _scorer(shared.value), np.array(shared.value.languages, object)
-        for batch, texts in words.text_batches(batches):
-            logs, size = score(texts)
-            odds = np.exp(logs - logs.max(axis=1, keepdims=True))
-            columns = [
-                pa.array(languages[logs.argmax(axis=1)], pa.string()),
-                pa.array(1 / odds.sum(axis=1)),
-                pa.array(logs.max(axis=1) / np.maximum(size, 1)),
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, "lang_pred", "score", "fit"])
-
-    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("fit", T.DoubleType())]
-    schema = T.StructType([*docs.schema.fields, *added])
-    return docs.mapInArrow(predict, schema).withColumns(
-        {
-            "lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(UNKNOWN),
-            "score": F.when(has_letter, F.col("score")).otherwise(0.0),
-            "fit": F.when(has_letter, F.col("fit")).otherwise(0.0),
-        }
-    )
+        return docs.withColumns(none)
+    found = docs.withColumn("_judged", _judged(docs.sparkSession, F.col("text"), model))
+    has_letter = F.coalesce(F.col("text").rlike(LETTER), F.lit(False))
+    return found.withColumns(
+        {name: F.when(has_letter, F.col(f"_judged.{name}")).otherwise(value) for name, value in none.items()}
+    ).drop("_judged")
 
 
 def least_fits(labelled: DataFrame, model: LanguageModel | None) -> dict[str, float]:
@@ -248,3 +263,22 @@ def least_fits(labelled: DataFrame, model: LanguageModel | None) -> dict[str, fl
     known = predict_language(sample, model).where("lang = lang_pred").groupBy("lang")
     found = known.agg(F.percentile("fit", F.lit(0.5)).alias("median"), F.percentile("fit", F.lit(0.01)).alias("low")).collect()
     return {row["lang"]: min(row["median"] - FIT_SPREAD * (row["median"] - row["low"]), FIT_POWER * row["median"]) for row in found}
+
+
+def keep_known_languages(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """Documents in one of the languages that the labelled ones (`lang`) of `docs` have.
+
+    The best language must be likelier than the others together, and fit the
+    text about as well as it fits the labelled documents; other languages and
+    letter junk don't.  Texts without letters, null and empty ones included,
+    go.  If no document is labelled, nothing tells languages apart and all
+    texts with letters stay.
+    """
+    model, lettered = fit(docs, vocabulary_path), docs.where(F.col("text").rlike(LETTER))
+    if model is None:
+        return lettered
+    judged = _judged(docs.sparkSession, F.col("text"), model)
+    known = judged["score"] >= MIN_SCORE
+    for lang, least in least_fits(docs, model).items():
+        known = known & ((judged["lang_pred"] != lang) | (judged["fit"] >= least))
+    return lettered.where(known)

@@ -384,8 +384,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of `docs` without near duplicates: the smallest `doc_id` of each group stays, once.
 
-    Rows with a null `doc_id` cannot be told apart by it and all stay.
+    Rows with a null `doc_id` cannot be told apart by it and all stay.  If rows
+    with different texts share a `doc_id`, they go together, and only if each
+    of them has a near duplicate with a smaller one.
     """
-    dropped = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    judged = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+    dropped = judged.agg(F.bool_and(F.col("component_id") < F.col("doc_id")).alias("dropped")).where("dropped").select("doc_id")
+    named = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").withColumn("_digest", F.xxhash64("text"))
+    return named.dropDuplicates(["doc_id", "_digest"]).select(docs.columns).unionByName(docs.where("doc_id is null"))

@@ -125,7 +125,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; a third of them is held out from training."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 3) == 1).alias("held_out"))
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    weights = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    weights = toxicity.fit(toxicity.labelled_sample(docs, labels.where(fold("doc_id", 3) != 1)))
     return toxicity.score_toxicity(docs, weights).drop("text")
 
 

@@ -15,6 +15,8 @@ import struct
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+from salesflow.llm.worker import held
+
 #: Stretches a worker remembers, and the longest one worth remembering.
 CACHE_STRETCHES = 1_200_000
 CACHE_CHARACTERS = 48
@@ -104,7 +106,6 @@ class TextEncoder:
         return self.first[head] + b"".join(map(self.later.__getitem__, rest))
 
 
-@functools.lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
     """The worker's encoder, kept between tasks."""
-    return TextEncoder(path)
+    return held(("text encoder", path), lambda: TextEncoder(path))

@@ -226,14 +226,25 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> Weights:
     return weights
 
 
-def fit(labelled: DataFrame) -> Weights | None:
-    """Train on a bounded sample of `labelled` (`text`, `toxic` 0 or 1); None unless both labels have texts."""
-    labelled = labelled.select("text", "toxic").where("toxic in (0, 1) and text is not null")
-    sizes = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return None
-    share = F.when(F.col("toxic") == 1, SAMPLE_TOXIC / sizes[1]).otherwise(SAMPLE_CLEAN / sizes[0])
-    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).toArrow().sort_by("text")
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`text` and `toxic` of at most about `SAMPLE_TOXIC` and `SAMPLE_CLEAN` documents.
+
+    They are chosen from `labels` (`doc_id`, `toxic` 0 or 1) by a hash of the
+    id, so of `docs` (`doc_id`, `text`) only their texts are touched.  Rows
+    that repeat an id count as one document; null texts are left out.
+    """
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
+    sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, SAMPLE_TOXIC / sizes.get(1, 1)).otherwise(SAMPLE_CLEAN / sizes.get(0, 1))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
+
+
+def fit(sample: DataFrame) -> Weights | None:
+    """Train on all rows of `sample` (`text`, `toxic` 0 or 1), which the driver reads; None unless both labels have texts."""
+    rows = sample.select("text", "toxic").toArrow().sort_by([("text", "ascending"), ("toxic", "ascending")])
     if len(set(rows["toxic"].to_pylist())) < 2:
         return None
     return train(rows["text"].to_pylist(), rows["toxic"].to_numpy().astype(np.float32))
