@@ -31,6 +31,8 @@ from salesflow.llm.storage import written
 from salesflow.llm.tokens import text_encoder
 
 CAPACITY = 2048
+#: Word stretches that a worker remembers here: fewer than for token files, since packing shares workers with other stages.
+CACHE_STRETCHES = 400_000
 #: Item lengths are rounded up to a multiple of this many tokens, and to about 2% of their length.
 UNIT = 8
 #: Pricing stops when no pattern set can be better by more than this share.
@@ -161,7 +163,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     classes = length_classes(capacity)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer_path, CACHE_STRETCHES), np.array([end_id], "<u4").tobytes()
         task, seen = TaskContext.get().partitionId(), np.zeros(len(classes), np.int64)
         for batch in batches:
             rows, size = [], 0

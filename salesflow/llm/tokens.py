@@ -52,8 +52,9 @@ class _Stretches(dict):
     others have been asked for.
     """
 
-    def __init__(self, tokenizer: Tokenizer, before: str, unspaced: _Stretches | None = None):
+    def __init__(self, tokenizer: Tokenizer, before: str, limit: int, unspaced: _Stretches | None = None):
         super().__init__()
+        self.limit = limit
         self.tokenizer, self.model, self.before, self.missed = tokenizer, tokenizer.model, before, 0
         self.unspaced = self if unspaced is None else unspaced
 
@@ -72,9 +73,9 @@ class _Stretches(dict):
 
     def __missing__(self, stretch: str) -> bytes:
         coded = self._encode(stretch)
-        if len(self) >= CACHE_STRETCHES:
+        if len(self) >= self.limit:
             self.missed += 1
-            if self.missed > 8 * CACHE_STRETCHES:
+            if self.missed > 8 * self.limit:
                 self.clear()
                 self.missed = 0
         elif len(stretch) <= CACHE_CHARACTERS:
@@ -92,11 +93,11 @@ def _marks(model: BPE, marks: str) -> bytes:
 class TextEncoder:
     """Encodes texts with a `tokenizers` file; strings of special tokens in a text count as plain text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached: int = CACHE_STRETCHES):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        self.first = _Stretches(tokenizer, "")
-        self.later = _Stretches(tokenizer, " ", self.first)
+        self.first = _Stretches(tokenizer, "", cached)
+        self.later = _Stretches(tokenizer, " ", cached, self.first)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text, 4 little-endian bytes each; none for null or empty text."""
@@ -106,6 +107,6 @@ class TextEncoder:
         return self.first[head] + b"".join(map(self.later.__getitem__, rest))
 
 
-def text_encoder(path: str) -> TextEncoder:
-    """The worker's encoder, kept between tasks."""
-    return held(("text encoder", path), lambda: TextEncoder(path))
+def text_encoder(path: str, cached: int = CACHE_STRETCHES) -> TextEncoder:
+    """The worker's encoder, kept between tasks; it remembers up to `cached` stretches, about 250 bytes each."""
+    return held(("text encoder", path, cached), lambda: TextEncoder(path, cached))
