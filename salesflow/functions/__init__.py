@@ -4,7 +4,9 @@ from salesflow.functions.calendar import calendar_columns
 from salesflow.functions.labels import age_band, geo_flag, state_flag
 from salesflow.functions.numeric import (
     even_round,
+    exact_parts,
     exact_sum,
+    exact_value,
     is_finite,
     number_text_to_double,
     ratio,
@@ -18,7 +20,9 @@ __all__ = [
     "age_band",
     "calendar_columns",
     "even_round",
+    "exact_parts",
     "exact_sum",
+    "exact_value",
     "geo_flag",
     "is_finite",
     "number_text_to_double",

@@ -98,18 +98,31 @@ def whole_number_text_to_int(c) -> Column:
     return F.when(whole, value.cast("int"))
 
 
-# Exact accumulation type for money: ten fractional digits, and room for 10^10 values of 18 digits in a sum.
-EXACT_DECIMAL = "decimal(28,10)"
+# Exact accumulation type: twenty fractional digits, and totals of up to 18 digits before the point.
+EXACT_DECIMAL = "decimal(38,20)"
 
 
-def exact_sum(c) -> Column:
-    """A sum that does not depend on the order rows arrive in, for values of up to ten decimal places.
+def exact_parts(c) -> Column:
+    """Sums that `exact_value` turns into a total; they can be added up over further groups or a window.
 
-    Their shortest decimal forms are summed exactly.  What such a form leaves of
-    a value (digits beyond the tenth place, NaN, infinities, very large values)
-    is summed apart as doubles and added, so nothing is dropped.
+    `whole` adds the shortest decimal forms of the values, `rest` the values
+    that have none within `EXACT_DECIMAL` (NaN, infinities, very large and very
+    small ones), and `plain` all values as doubles, in case `whole` overflows.
     """
     c = _col(c).cast("double")
     dec = c.try_cast(EXACT_DECIMAL)
-    rest = F.sum(c - F.coalesce(dec.cast("double"), F.lit(0.0)))
-    return F.when(F.count(dec) > 0, F.sum(dec).cast("double")).otherwise(F.lit(0.0)) + rest
+    fits = F.coalesce(dec.cast("double") == c, F.lit(False))
+    return F.struct(
+        F.try_sum(F.when(fits, dec)).alias("whole"), F.sum(F.when(~fits, c)).alias("rest"), F.sum(c).alias("plain")
+    )
+
+
+def exact_value(parts) -> Column:
+    """The total of `exact_parts`, turned into a double once; NULL if there was no value."""
+    parts = _col(parts)
+    return F.coalesce(parts["whole"].cast("double") + F.coalesce(parts["rest"], F.lit(0.0)), parts["plain"])
+
+
+def exact_sum(c) -> Column:
+    """A sum that does not depend on the order rows arrive in."""
+    return exact_value(exact_parts(c))

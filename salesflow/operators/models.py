@@ -121,6 +121,58 @@ def line_scores(fitted: DataFrame, y: str, keys: Sequence[str] = ()) -> DataFram
     return stats.withColumn("r2", r2)
 
 
+def f_upper_tail(f: Column, dof: Column) -> Column:
+    """Upper tail probability of the F distribution with 2 and `dof` degrees of freedom."""
+    return F.pow(1 + 2 * f / dof, -dof / 2)
+
+
+def trend_break_test(monthly: DataFrame, month: str) -> DataFrame:
+    """Whether monthly revenue changed course in `month` (`YYYY-MM`): one line for all months against one for each part.
+
+    One row with both slopes, the F test of the two lines against the single
+    one, how well each explains revenue for its number of coefficients, and the
+    Durbin-Watson figure of the single line (near 2 if neighbouring months
+    err independently).  What lacks a line or a positive divisor is NULL; a
+    part of under two months has no line.
+    """
+    dated = monthly.where("year_month is not null").select("year_month", "monthly_revenue", (F.col("year_month") >= month).alias("after"))
+    revenue = F.col("monthly_revenue")
+    whole = fit_line(dated, "monthly_revenue").withColumn("error", revenue - F.col("_pred")).drop("_slope", "_pred", "_intercept")
+    step = F.col("error") - F.lag("error").over(Window.orderBy("month_index"))
+    parts = fit_line(whole.withColumn("step", step).drop("month_index"), "monthly_revenue", ["after"])
+    before, after = ~F.col("after"), F.col("after")
+    sums = parts.agg(
+        F.count_if(before).alias("months_before"),
+        F.count_if(after).alias("months_after"),
+        F.first(F.when(before, F.col("_slope")), ignorenulls=True).alias("slope_before"),
+        F.first(F.when(after, F.col("_slope")), ignorenulls=True).alias("slope_after"),
+        F.sum(F.col("error") * F.col("error")).alias("s"),
+        F.sum((revenue - F.col("_pred")) * (revenue - F.col("_pred"))).alias("t"),
+        F.sum(F.col("step") * F.col("step")).alias("steps"),
+        (F.var_pop(revenue) * F.count(revenue)).alias("sst"),
+    )
+    n = (F.col("months_before") + F.col("months_after")).cast("double")
+    lines = (F.col("months_before") >= 2) & (F.col("months_after") >= 2)
+
+    def over(value: Column, divisor: Column) -> Column:
+        return F.when(divisor > 0, F.try_divide(value, divisor))
+
+    s, t = F.when(n >= 2, F.col("s")), F.when(lines, F.col("t"))
+    variance = over(F.col("sst"), n - 1)
+    tested = sums.withColumn("chow_f", over((s - t) / 2, over(t, n - 4)))
+    return tested.select(
+        "months_before",
+        "months_after",
+        F.when(F.col("months_before") >= 2, F.col("slope_before")).alias("slope_before"),
+        F.when(F.col("months_after") >= 2, F.col("slope_after")).alias("slope_after"),
+        "chow_f",
+        f_upper_tail(F.col("chow_f"), n - 4).alias("p_value"),
+        (1 - over(over(s, n - 2), variance)).alias("adjusted_r2"),
+        (1 - over(over(t, n - 4), variance)).alias("adjusted_r2_split"),
+        over(F.col("steps"), s).alias("durbin_watson"),
+    )
+
+
 def trend_summary(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Coefficients, fit quality, slope standard error, p-value and labels of the trend line."""
     scores = line_scores(fit_line(monthly, "monthly_revenue", keys), "monthly_revenue", keys)

@@ -2,9 +2,9 @@
 -- Monthly trend: exact sums per month, margin, prior month, growth and a three-row rolling mean.
 WITH monthly AS (
     SELECT year_month, sale_year, sale_quarter, sale_month, month_name,
-           CAST(sum(CAST(revenue AS DECIMAL(38,10))) AS DOUBLE) AS monthly_revenue,
-           CAST(sum(CAST(gross_profit AS DECIMAL(38,10))) AS DOUBLE) AS monthly_gross_profit,
-           CAST(sum(CAST(quantity AS DECIMAL(38,10))) AS DOUBLE) AS monthly_quantity
+           fsum(revenue) AS monthly_revenue,
+           fsum(gross_profit) AS monthly_gross_profit,
+           fsum(quantity) AS monthly_quantity
     FROM sales_clean
     GROUP BY year_month, sale_year, sale_quarter, sale_month, month_name
 ), lagged AS (

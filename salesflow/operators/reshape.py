@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow import schema
-from salesflow.functions import is_finite, number_text_to_double, whole_number_text_to_int
-from salesflow.functions.numeric import EXACT_DECIMAL
+from salesflow.functions import exact_sum, is_finite, number_text_to_double, whole_number_text_to_int
 from salesflow.operators.derive import derive_fact
 from salesflow.sources import sheets as sheet_source
 
@@ -188,55 +187,19 @@ def reshape_counts(
     )
 
 
-def _exact_parts(c: Column, name: str) -> list[Column]:
-    """Aggregates for an order-independent total of a double column.
-
-    `_dec` sums the values as decimals (their shortest decimal forms), `_bad`
-    counts values that do not convert (infinities, NaN, out of range) and
-    `_dbl` is the plain double sum used when any value does not convert.
-    """
-    dec = c.try_cast(EXACT_DECIMAL)
-    return [
-        F.try_sum(dec).alias(f"{name}_dec"),
-        F.count_if(c.isNotNull() & dec.isNull()).alias(f"{name}_bad"),
-        F.sum(c).alias(f"{name}_dbl"),
-    ]
-
-
 def reshape_revenue_check(validated: DataFrame, unpivoted: DataFrame, pivoted: DataFrame) -> DataFrame:
-    """Per accepted file: finite revenue in the cells, in the pivoted rows, and the difference.
-
-    Totals are summed as decimals when every value converts, so they do not
-    depend on summation order and the difference is exact (0 when nothing is
-    dropped); otherwise they fall back to double sums.
-    """
+    """Per accepted file: finite revenue in the cells, in the pivoted rows, and the difference."""
     accepted = validated.where(F.col("accepted")).select("sheet_id")
     in_cells = (
         unpivoted.where((F.col("measure") == F.lit("Revenue")) & is_finite("value"))
         .groupBy("sheet_id")
-        .agg(*_exact_parts(F.col("value"), "_cells"))
+        .agg(exact_sum("value").alias("_cells"))
     )
-    in_rows = pivoted.where(is_finite("revenue")).groupBy("sheet_id").agg(*_exact_parts(F.col("revenue"), "_rows"))
+    in_rows = pivoted.where(is_finite("revenue")).groupBy("sheet_id").agg(exact_sum("revenue").alias("_rows"))
     joined = accepted.join(in_cells, "sheet_id", "left").join(in_rows, "sheet_id", "left")
-    zero = F.lit(0).cast(EXACT_DECIMAL)
-    cells_dec = F.coalesce(F.col("_cells_dec"), zero)
-    rows_dec = F.coalesce(F.col("_rows_dec"), zero)
-    exact = (
-        (F.coalesce(F.col("_cells_bad"), F.lit(0)) == 0)
-        & (F.coalesce(F.col("_rows_bad"), F.lit(0)) == 0)
-        & (F.col("_cells_dec").isNotNull() | F.col("_cells_dbl").isNull())
-        & (F.col("_rows_dec").isNotNull() | F.col("_rows_dbl").isNull())
-    )
-    cells_dbl = F.coalesce(F.col("_cells_dbl"), F.lit(0.0))
-    rows_dbl = F.coalesce(F.col("_rows_dbl"), F.lit(0.0))
-    dropped_dec = F.try_subtract(cells_dec, rows_dec)
+    cells, rows = F.coalesce("_cells", F.lit(0.0)), F.coalesce("_rows", F.lit(0.0))
     return joined.select(
-        "sheet_id",
-        F.when(exact, cells_dec.cast("double")).otherwise(cells_dbl).alias("revenue_cells"),
-        F.when(exact, rows_dec.cast("double")).otherwise(rows_dbl).alias("revenue_pivoted"),
-        F.when(exact & dropped_dec.isNotNull(), dropped_dec.cast("double"))
-        .otherwise(cells_dbl - rows_dbl)
-        .alias("revenue_dropped"),
+        "sheet_id", cells.alias("revenue_cells"), rows.alias("revenue_pivoted"), (cells - rows).alias("revenue_dropped")
     )
 
 

@@ -23,12 +23,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow import schema
 from salesflow.operators import quality, reshape
 from salesflow.plans.publish import CSV_TEXT, write_fact_csv
 from salesflow.plans.steps import run_together
 from salesflow.session import checkpointed
+from salesflow.sources import received
 from salesflow.sources import sheets as sheet_source
 
 log = logging.getLogger(__name__)
@@ -81,10 +83,17 @@ def run_ingest(
     lines: DataFrame,
     out_dir: str,
     keep_null_keys: bool = False,
+    problems: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the whole ingest, write every output under `out_dir`, and return the fact table."""
+    """Run the whole ingest, write every output under `out_dir`, and return the fact table.
+
+    Files listed in `problems` (`sheet_id`, `problem`) could not be opened and are quarantined.
+    """
     out = out_dir.rstrip("/")
-    validated = _write_read(sheet_source.validate_sheets(sheets, lines), f"{out}/work/validated")
+    checked = sheet_source.validate_sheets(sheets, lines)
+    if problems is not None:
+        checked = checked.join(problems, "sheet_id", "left").withColumn("accepted", F.col("accepted") & F.col("problem").isNull())
+    validated = _write_read(checked, f"{out}/work/validated")
     rejected = sheet_source.rejected_sheets(sheets, validated)
 
     def long_cells() -> DataFrame:
@@ -117,3 +126,15 @@ def run_ingest(
     if n_missing:
         log.warning("%d expected measure(s) never appear in their export; see %s/missing_measures", n_missing, audit)
     return fact.select(*schema.FACT_COLUMNS)
+
+
+def ingest_files(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
+    """Open received files (`sheet_id`, `file_name`, `content` as bytes) and run the ingest over them.
+
+    Every file is opened once, and its lines are written to `work/opened`.
+    Files that can't be opened are quarantined with those that lack a column.
+    """
+    opened = _write_read(received.open_files(files), f"{out_dir.rstrip('/')}/work/opened")
+    sheets = files.select("sheet_id", "file_name", F.lit(None).cast("timestamp").alias("received_at"))
+    problems = opened.where("problem is not null").select("sheet_id", "problem")
+    return run_ingest(spark, sheets, opened.where("problem is null").drop("problem"), out_dir, problems=problems)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow import schema
-from salesflow.operators import derive, models, quality, reports
+from salesflow.operators import derive, models, quality, reports, revisions
 from salesflow.plans.steps import run_together
 from salesflow.session import checkpointed
 
@@ -180,3 +180,11 @@ def fact_csv_roundtrip(spark: SparkSession, fact: DataFrame, out_dir: str) -> Da
     path = f"{out_dir.rstrip('/')}/fact_csv"
     write_fact_csv(fact.select(*schema.FACT_COLUMNS), path)
     return read_fact_csv(spark, path)
+
+
+def publish_revisions(feed: DataFrame, scope: DataFrame, out_dir: str) -> DataFrame:
+    """Write the log of how late rows revised published months, and each month's latest revenue; return the log."""
+    out = out_dir.rstrip("/")
+    log = write_table(revisions.revision_log(feed, scope), f"{out}/revision_log")
+    write_table(revisions.latest_revenue(log), f"{out}/monthly_revenue")
+    return log

@@ -8,8 +8,10 @@ jobs with side outputs write them under `salesflow.session.output_root`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.operators import derive, models, quality, reports, reshape
+from salesflow.operators import copies as exact_copies
+from salesflow.operators import derive, gaps, labels, models, quality, reports, reshape
 from salesflow.plans import ingest, publish
 from salesflow.session import checkpointed, job_dir, new_run_dir
 from salesflow.sources import sheets as sheet_source
@@ -126,6 +128,11 @@ def approx_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_duplicate_keys(_staged(spark, folder))
 
 
+def split_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels written in several ways, with the commonest form."""
+    return labels.split_labels(_staged(spark, folder))
+
+
 def batch_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How long after their week the rows of each staging batch were loaded."""
     return quality.batch_lateness(tables.weekly_segments(spark, folder))
@@ -159,6 +166,11 @@ def monthly_trend_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_trend_by_country(_clean(spark, folder))
 
 
+def margin_gap_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's margin gap to Germany, split into product mix, price and cost."""
+    return gaps.margin_gap_drivers(_clean(spark, folder), "Germany").withColumnRenamed("base_share_pct", "germany_share_pct")
+
+
 def weekly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks whose revenue departs sharply from their series' recent median."""
     return reports.weekly_anomalies(_clean(spark, folder))
@@ -218,9 +230,10 @@ def validate_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine list of export files that cannot be ingested."""
+    """Write the quarantine list of export files that cannot be ingested, and return it."""
     sheets, lines = _sheet_inputs(spark, folder)
-    return sheet_source.rejected_sheets(sheets, sheet_source.validate_sheets(sheets, lines))
+    rejected = sheet_source.rejected_sheets(sheets, sheet_source.validate_sheets(sheets, lines))
+    return publish.write_table(rejected, f"{job_dir(spark, 'ingest_sheets')}/quarantine")
 
 
 def promote_header(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,6 +292,40 @@ def ingest_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.run_ingest(spark, sheets, lines, job_dir(spark, "ingest_sheets"))
 
 
+def _received_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of both upload tables, each with its bytes."""
+    uploads = [tables.read_table(spark, folder, name) for name in ("csv_exports", "workbook_exports")]
+    columns = (F.col("file_id").alias("sheet_id"), "file_name", F.col("content").cast("binary").alias("content"))
+    return uploads[0].select(*columns).unionByName(uploads[1].select(*columns))
+
+
+def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Open the received CSV files and workbooks, ingest them, and return the fact table written."""
+    return ingest.ingest_files(spark, _received_files(spark, folder), job_dir(spark, "ingest_export_files"))
+
+
+def repeated_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files that repeat an earlier file, and the revenue that they make count again."""
+    st = _stages(spark, folder)
+    copies = exact_copies.repeated_exports(*_sheet_inputs(spark, folder), st.validated)
+    revenue = reshape.reshape_revenue_check(st.validated, st.cells, st.pivoted)
+    return copies.join(revenue.select("sheet_id", F.col("revenue_pivoted").alias("revenue_repeated")), "sheet_id")
+
+
+def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and rows of the feed and of the received exports, side by side."""
+    return gaps.feed_reconciliation(ingest_sheets(spark, folder), _staged(spark, folder))
+
+
+def misspelt_scope_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Sub-categories that the scope filter drops only for a typing error, over the feed and all exports."""
+    scope = tables.scope_subcategories(spark, folder)
+    columns = ("state", "sub_category", "revenue")
+    facts = [source(spark, folder).select(*columns) for source in (staged_fact, ingest_sheets, ingest_export_files)]
+    rows = facts[0].unionByName(facts[1]).unionByName(facts[2])
+    return labels.misspelt_scope_labels(rows.where(quality.passes_rules(F.col("state"), F.col("revenue"), F.lit(True))), scope)
+
+
 def sheet_dq_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Exclusion audit of the export fact rows with blank key parts kept."""
     fact = reshape.sheet_fact(_stages(spark, folder, keep_null_keys=True).pivoted)
@@ -306,6 +353,11 @@ def trend_summary(spark: SparkSession, folder: str) -> DataFrame:
     return models.trend_summary(_monthly(spark, folder))
 
 
+def trend_break_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether monthly revenue changed course in August 2015."""
+    return models.trend_break_test(_monthly(spark, folder), "2015-08")
+
+
 def trend_export(spark: SparkSession, folder: str) -> DataFrame:
     """The trend model file, written with a header and its summary row last."""
     monthly = _monthly(spark, folder)
@@ -361,6 +413,12 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publish_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish monthly revenue after every month of loads, and return the log of revisions."""
+    feed, scope = tables.weekly_segments(spark, folder), tables.scope_subcategories(spark, folder)
+    return publish.publish_revisions(feed, scope, job_dir(spark, "publish_revisions"))
+
+
 def fit_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit both models from the clean reports and write the model tables."""
     clean = _clean(spark, folder)

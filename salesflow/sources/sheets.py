@@ -73,9 +73,16 @@ def validate_sheets(sheets: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def rejected_sheets(sheets: DataFrame, validated: DataFrame) -> DataFrame:
-    """Files that cannot be ingested, with the reason (an unknown type wins over missing columns)."""
-    reason = F.when(F.col("reader") == F.lit("rejected"), F.lit(REASON_UNKNOWN_TYPE)).otherwise(
-        F.concat(F.lit("missing columns: "), F.array_join(F.col("missing_columns"), ", "))
+    """Files that cannot be ingested, with the reason.
+
+    An unknown type wins over a `problem` on opening the file (if `validated`
+    has that column), and that over missing columns.
+    """
+    problem = F.col("problem") if "problem" in validated.columns else F.lit(None).cast("string")
+    reason = F.coalesce(
+        F.when(F.col("reader") == F.lit("rejected"), F.lit(REASON_UNKNOWN_TYPE)),
+        F.concat(F.lit("unreadable: "), problem),
+        F.concat(F.lit("missing columns: "), F.array_join(F.col("missing_columns"), ", ")),
     )
     return (
         validated.where(~F.col("accepted"))

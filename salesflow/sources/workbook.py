@@ -98,50 +98,59 @@ def _number_text(value: str, epoch: dt.datetime | None) -> str:
     return str(int(number)) if number.is_integer() and abs(number) < 2**63 else repr(number)
 
 
-def decode_workbook(content: bytes) -> tuple[list[list[str | None]], list[int]]:
-    """The rows of a workbook's first sheet as cell texts (None for a blank cell), and their 0-based numbers."""
+def _cell_text(cell, shared: list[str], date_styles: set[int], epoch: dt.datetime) -> str | None:
+    kind, value = cell.get("t", "n"), cell.find("m:v", _NS)
+    if kind == "inlineStr":
+        return _text(cell.find("m:is", _NS))
+    if value is None or value.text is None:
+        return None
+    if kind == "s":
+        return shared[int(value.text)]
+    if kind == "b":
+        return "TRUE" if value.text == "1" else "FALSE"
+    if kind in ("str", "e"):
+        return value.text
+    return _number_text(value.text, epoch if int(cell.get("s", "0")) in date_styles else None)
+
+
+def workbook_rows(content: bytes, errors_blank: bool = False) -> Iterator[tuple[int, list[str | None]]]:
+    """0-based number and cell texts (None for a blank cell) of each row of a workbook's first sheet.
+
+    Rows are read one after another, so memory holds the shared texts and one
+    row.  `errors_blank` makes error cells such as `#REF!` blank.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
-        date_styles, epoch = _date_styles(zf), _epoch(zf)
-        sheet = ElementTree.fromstring(zf.read(_first_sheet_path(zf)))
-    rows: dict[int, list[str | None]] = {}
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        r = int(row.get("r")) - 1 if row.get("r") else (max(rows) + 1 if rows else 0)
-        cells: list[str | None] = []
-        for c in row.findall("m:c", _NS):
-            idx = _column_index(c.get("r")) if c.get("r") else len(cells)
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                value = _text(c.find("m:is", _NS))
-            elif v is None or v.text is None:
-                value = None
-            elif kind == "s":
-                value = shared[int(v.text)]
-            elif kind == "b":
-                value = "TRUE" if v.text == "1" else "FALSE"
-            elif kind in ("str", "e"):
-                value = v.text
-            else:
-                value = _number_text(v.text, epoch if int(c.get("s", "0")) in date_styles else None)
-            cells.extend([None] * (idx - len(cells) + 1))
-            cells[idx] = value
-        rows[r] = cells
-    return [rows[r] for r in sorted(rows)] if rows else [], sorted(rows)
+        date_styles, epoch, number = _date_styles(zf), _epoch(zf), -1
+        with zf.open(_first_sheet_path(zf)) as sheet:
+            for _, row in ElementTree.iterparse(sheet):
+                if row.tag != f"{{{_NS['m']}}}row":
+                    continue
+                number = int(row.get("r")) - 1 if row.get("r") else number + 1
+                cells: list[str | None] = []
+                for c in row.findall("m:c", _NS):
+                    at = _column_index(c.get("r")) if c.get("r") else len(cells)
+                    cells.extend([None] * (at - len(cells) + 1))
+                    if not (errors_blank and c.get("t") == "e"):
+                        cells[at] = _cell_text(c, shared, date_styles, epoch)
+                yield number, cells
+                row.clear()
+
+
+def decode_workbook(content: bytes) -> tuple[list[list[str | None]], list[int]]:
+    """All rows of a workbook's first sheet, and their 0-based numbers."""
+    rows = sorted(workbook_rows(content), key=lambda row: row[0])
+    return [cells for _, cells in rows], [number for number, _ in rows]
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        paths, line_nos, cells = [], [], []
         for path, content in zip(pdf["path"], pdf["content"]):
             lines, numbers = decode_workbook(bytes(content))
-            paths.extend([path] * len(lines))
-            line_nos.extend(numbers)
-            cells.extend(lines)
-        yield pd.DataFrame({"path": paths, "line_no": line_nos, "cells": cells})
+            yield pd.DataFrame({"path": [path] * len(lines), "line_no": numbers, "cells": lines})
 
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
