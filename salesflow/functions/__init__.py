@@ -12,6 +12,7 @@ from salesflow.functions.numeric import (
     ratio,
     scrub_non_finite,
     sql_round,
+    sum_parts,
     trim_space,
     whole_number_text_to_int,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "ratio",
     "scrub_non_finite",
     "sql_round",
+    "sum_parts",
     "state_flag",
     "trim_space",
     "whole_number_text_to_int",

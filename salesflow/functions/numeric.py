@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 _INF = float("inf")
 
@@ -98,31 +99,47 @@ def whole_number_text_to_int(c) -> Column:
     return F.when(whole, value.cast("int"))
 
 
-# Exact accumulation type: twenty fractional digits, and totals of up to 18 digits before the point.
-EXACT_DECIMAL = "decimal(38,20)"
+# Doubles are summed as whole numbers and as fractions in units of 2^-60, both exactly.
+_UNIT = 2**60
+_WHOLE = "decimal(19,0)"
 
 
 def exact_parts(c) -> Column:
-    """Sums that `exact_value` turns into a total; they can be added up over further groups or a window.
+    """Sums that `exact_value` turns into a total; `sum_parts` adds them up over further groups or a window.
 
-    `whole` adds the shortest decimal forms of the values, `rest` the values
-    that have none within `EXACT_DECIMAL` (NaN, infinities, very large and very
-    small ones), and `plain` all values as doubles, in case `whole` overflows.
+    `ones` and `units` add the whole parts and the fractions of the values.
+    Values beyond that grid (NaN, infinities, above 2^62, or with digits below
+    2^-60) are added in `rest`, as doubles.  `plain` holds the sum of all as
+    doubles, in case a total has more than 38 digits.
     """
     c = _col(c).cast("double")
-    dec = c.try_cast(EXACT_DECIMAL)
-    fits = F.coalesce(dec.cast("double") == c, F.lit(False))
+    bounded = F.abs(c) < F.lit(float(2**62))
+    ones = F.when(bounded, F.floor(c))
+    units = (c - ones.cast("double")) * F.lit(float(_UNIT))
+    fits = F.coalesce(units == F.floor(units).cast("double"), F.lit(False))
     return F.struct(
-        F.try_sum(F.when(fits, dec)).alias("whole"), F.sum(F.when(~fits, c)).alias("rest"), F.sum(c).alias("plain")
+        F.sum(F.when(fits, ones.cast(_WHOLE))).alias("ones"),
+        F.sum(F.when(fits, F.floor(units).cast(_WHOLE))).alias("units"),
+        F.sum(F.when(~fits, c)).alias("rest"),
+        F.sum(c).alias("plain"),
     )
 
 
+def sum_parts(parts: str, window: WindowSpec | None = None) -> Column:
+    """The sums of a column of `exact_parts`, over a group or else over `window`."""
+    names = ("ones", "units", "rest", "plain")
+    sums = {name: F.sum(f"{parts}.{name}") for name in names}
+    return F.struct(*[(total if window is None else total.over(window)).alias(name) for name, total in sums.items()])
+
+
 def exact_value(parts) -> Column:
-    """The total of `exact_parts`, turned into a double once; NULL if there was no value."""
+    """The total of `exact_parts`, rounded to a double once; NULL if there was no value."""
     parts = _col(parts)
-    return F.coalesce(parts["whole"].cast("double") + F.coalesce(parts["rest"], F.lit(0.0)), parts["plain"])
+    units = F.try_add(F.try_multiply(parts["ones"].cast("decimal(38,0)"), F.lit(_UNIT).cast(_WHOLE)), parts["units"])
+    exact = units.cast("double") / F.lit(float(_UNIT))
+    return F.coalesce(exact + F.coalesce(parts["rest"], F.lit(0.0)), parts["plain"])
 
 
 def exact_sum(c) -> Column:
-    """A sum that does not depend on the order rows arrive in."""
+    """The sum as if added without rounding, whatever order rows arrive in."""
     return exact_value(exact_parts(c))

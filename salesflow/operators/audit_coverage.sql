@@ -1,5 +1,5 @@
 -- needs: staged_fact
--- Rows the clean table drops that no audit rule lists, by cause.
+-- Rows the clean table drops that no audit rule lists, by the first cause that applies.
 WITH m AS (
     SELECT *,
            sub_category IN (SELECT sub_category FROM scope_subcategories) AS in_scope
@@ -14,10 +14,10 @@ WITH m AS (
 ), s AS (
     SELECT CAST(count_if(missed AND revenue < 0) AS BIGINT) AS n0,
            CAST(count_if(missed AND revenue IS NULL) AS BIGINT) AS n1,
-           CAST(count_if(missed AND sub_category IS NULL) AS BIGINT) AS n2,
+           CAST(count_if(missed AND revenue >= 0 AND sub_category IS NULL) AS BIGINT) AS n2,
            sum(CASE WHEN missed AND revenue < 0 THEN revenue END) AS r0,
            sum(CASE WHEN missed AND revenue IS NULL THEN revenue END) AS r1,
-           sum(CASE WHEN missed AND sub_category IS NULL THEN revenue END) AS r2,
+           sum(CASE WHEN missed AND revenue >= 0 AND sub_category IS NULL THEN revenue END) AS r2,
            CAST(count_if(missed) AS BIGINT) AS total
     FROM f
 )

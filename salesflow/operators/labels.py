@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.functions import exact_parts, exact_value
+from salesflow.functions import exact_parts, exact_value, sum_parts
 from salesflow.functions.numeric import WHITE_SPACE
 
 LABEL_COLUMNS = ("customer_gender", "product_category", "sub_category", "state", "country")
@@ -32,14 +32,13 @@ def split_labels(staged: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) ->
     """
     combined = staged.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"), exact_parts("revenue").alias("r"))
     labels = F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).alias("written")) for name in columns]))
-    parts = ((F.try_sum, "whole"), (F.sum, "rest"), (F.sum, "plain"))
     counted = (
         combined.select("n", "r", labels)
         .where("written is not null")
         .groupBy("column_name", "written")
         .agg(
             F.sum("n").alias("row_count"),
-            exact_value(F.struct(*[add(f"r.{name}").alias(name) for add, name in parts])).alias("total_revenue"),
+            exact_value(sum_parts("r")).alias("total_revenue"),
         )
     )
     label = Window.partitionBy("column_name", "_key")

@@ -445,6 +445,47 @@ def demographic_coefficients(demographic: DataFrame, keys: Sequence[str] = ()) -
     )
 
 
+#: Resamples that the intervals are read from, and the seed that makes every run draw the same ones.
+RESAMPLES, SEED = 4000, 20150801
+
+
+def resampled_coefficients(x: np.ndarray, y: np.ndarray, resamples: int = RESAMPLES, seed: int = SEED) -> np.ndarray:
+    """Coefficients of the fit to all observations, then of one fit for each resample; one row each.
+
+    A resample draws as many observations as there are, with replacement, so it
+    is a whole-number weight for each of them.
+    """
+    draws = np.random.default_rng(seed).multinomial(len(y), np.full(len(y), 1 / len(y)), resamples)
+    fits = []
+    for weight in (np.ones(len(y)), *draws):
+        centre = weight @ x / len(y)
+        away = x - centre
+        fits.append(_least_norm((away * weight[:, None]).T @ away / len(y), (away * weight[:, None]).T @ (y - weight @ y / len(y)) / len(y)))
+    return np.array(fits)
+
+
+def coefficient_intervals(demographic: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
+    """Coefficients of the demographic revenue model with the range that holds 95% of them over resamples.
+
+    The observations are the demographic report's rows: as many as there are
+    combinations of labels, however many sales there were, so one task refits
+    them all.  They are sorted first, which makes runs repeatable.
+    """
+    rows = checkpointed(model_rows(demographic)).withColumn("_model", F.lit(0))
+    encoded = encode(rows, label_encoding(rows, ["_model"]), ["_model"])
+    columns = [*MODEL_FEATURES, "total_revenue"]
+    observed = encoded.select("_model", *[F.col(name).cast("double").alias(name) for name in columns])
+
+    def intervals(table: pd.DataFrame) -> pd.DataFrame:
+        values = table[columns].sort_values(columns).to_numpy()
+        fits = resampled_coefficients(values[:, :-1], values[:, -1], resamples)
+        low, high = np.quantile(fits[1:], [0.025, 0.975], axis=0)
+        return pd.DataFrame({"feature": MODEL_FEATURES, "coefficient": fits[0], "ci_low": low, "ci_high": high})
+
+    found = observed.groupBy("_model").applyInPandas(intervals, "feature string, coefficient double, ci_low double, ci_high double")
+    return found.withColumn("sign_certain", (F.col("ci_low") > 0) | (F.col("ci_high") < 0))
+
+
 def coefficient_direction(coefficients: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Whether each coefficient raises (zero included) or lowers predicted revenue."""
     direction = F.when(F.col("coefficient") >= F.lit(0.0), F.lit("positive")).otherwise(F.lit("negative"))

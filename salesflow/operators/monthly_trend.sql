@@ -1,10 +1,14 @@
 -- needs: sales_clean
 -- Monthly trend: exact sums per month, margin, prior month, growth and a three-row rolling mean.
+-- Doubles are added exactly, in units of 2^-60.
 WITH monthly AS (
     SELECT year_month, sale_year, sale_quarter, sale_month, month_name,
-           fsum(revenue) AS monthly_revenue,
-           fsum(gross_profit) AS monthly_gross_profit,
-           fsum(quantity) AS monthly_quantity
+           CAST(CAST(sum(CAST(floor(revenue) AS HUGEINT) * 1152921504606846976
+                              + CAST((revenue - floor(revenue)) * 1152921504606846976 AS HUGEINT)) AS VARCHAR) AS DOUBLE) / 1152921504606846976 AS monthly_revenue,
+           CAST(CAST(sum(CAST(floor(gross_profit) AS HUGEINT) * 1152921504606846976
+                              + CAST((gross_profit - floor(gross_profit)) * 1152921504606846976 AS HUGEINT)) AS VARCHAR) AS DOUBLE) / 1152921504606846976 AS monthly_gross_profit,
+           CAST(CAST(sum(CAST(floor(quantity) AS HUGEINT) * 1152921504606846976
+                              + CAST((quantity - floor(quantity)) * 1152921504606846976 AS HUGEINT)) AS VARCHAR) AS DOUBLE) / 1152921504606846976 AS monthly_quantity
     FROM sales_clean
     GROUP BY year_month, sale_year, sale_quarter, sale_month, month_name
 ), lagged AS (

@@ -310,7 +310,7 @@ def audit_coverage(staged: DataFrame, scope: DataFrame) -> DataFrame:
     causes = [
         (UNAUDITED_NEGATIVE, missed & (F.col("revenue") < F.lit(0.0))),
         (UNAUDITED_NULL_REVENUE, missed & F.col("revenue").isNull()),
-        (UNAUDITED_NULL_SUB_CATEGORY, missed & F.col("sub_category").isNull()),
+        (UNAUDITED_NULL_SUB_CATEGORY, missed & (F.col("revenue") >= F.lit(0.0)) & F.col("sub_category").isNull()),
     ]
     stats = marked.agg(
         *[F.count_if(cond).alias(f"_n{i}") for i, (_, cond) in enumerate(causes)],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions import exact_parts, exact_value, ratio, scrub_non_finite
+from salesflow.functions import exact_parts, exact_value, ratio, scrub_non_finite, sum_parts
 from salesflow.operators.derive import add_calendar
 from salesflow.operators.joins import bounded_broadcast
 from salesflow.operators.quality import passes_rules
@@ -26,9 +26,7 @@ def revision_log(feed: DataFrame, scope: DataFrame) -> DataFrame:
     loads = Window.partitionBy("year_month").orderBy("load_month")
 
     def published(until: int) -> Column:
-        rows = loads.rowsBetween(Window.unboundedPreceding, until)
-        sums = [F.try_sum("_added.whole"), F.sum("_added.rest"), F.sum("_added.plain")]
-        return exact_value(F.struct(*[c.over(rows).alias(name) for c, name in zip(sums, ("whole", "rest", "plain"), strict=True)]))
+        return exact_value(sum_parts("_added", loads.rowsBetween(Window.unboundedPreceding, until)))
 
     revenue = added.select(
         "year_month",

@@ -23,13 +23,17 @@ from salesflow.session import checkpointed
 CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+#: Rows in one CSV file of the fact table, about 200 MB.
+FACT_FILE_ROWS = 1_000_000
+
+
 def write_trend_file(fit: DataFrame, summary: DataFrame, out_dir: str) -> DataFrame:
     """Write the trend model file (months in order, summary row last) and return its rows."""
     rows = models.trend_export(fit, summary)
     path = f"{out_dir.rstrip('/')}/trend_model"
     (
-        rows.orderBy("_order")
-        .coalesce(1)
+        rows.repartition(1)
+        .sortWithinPartitions("_order")
         .drop("_order")
         .write.mode("overwrite")
         .option("header", True)
@@ -48,8 +52,8 @@ def write_coefficient_file(coefficients: DataFrame, out_dir: str) -> DataFrame:
     """Write the coefficient table ordered by magnitude, then feature, and return it."""
     path = f"{out_dir.rstrip('/')}/demographic_coefficients"
     (
-        coefficients.orderBy(F.col("abs_coef").desc(), F.col("feature"))
-        .coalesce(1)
+        coefficients.repartition(1)
+        .sortWithinPartitions(F.col("abs_coef").desc(), F.col("feature"))
         .write.mode("overwrite")
         .options(**CSV_TEXT)
         .csv(path)
@@ -154,11 +158,14 @@ def write_fact_csv(fact: DataFrame, path: str) -> None:
     """Write fact rows as CSV with one header line, text kept exactly (no white-space trimming).
 
     An empty text is written like a missing one, so it reads back as NULL.
+    Texts may hold line breaks, so one task reads a whole file; files are
+    therefore kept to `FACT_FILE_ROWS` rows.
     """
     (
         fact.write.mode("overwrite")
         .options(**CSV_TEXT)
         .option("emptyValue", "")
+        .option("maxRecordsPerFile", FACT_FILE_ROWS)
         .csv(path)
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators import copies as exact_copies
-from salesflow.operators import derive, gaps, labels, models, quality, reports, reshape
+from salesflow.operators import derive, gaps, labels, models, prices, quality, reports, reshape
 from salesflow.plans import ingest, publish
 from salesflow.session import checkpointed, job_dir, new_run_dir
 from salesflow.sources import sheets as sheet_source
@@ -171,6 +171,14 @@ def margin_gap_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.margin_gap_drivers(_clean(spark, folder), "Germany").withColumnRenamed("base_share_pct", "germany_share_pct")
 
 
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sales with an outlying price per unit; return their number and revenue per country and sub-category."""
+    priced = prices.priced_rows(_clean(spark, folder))
+    limited = prices.with_limits(priced, checkpointed(prices.price_limits(priced)))
+    publish.write_table(limited.where(prices.is_outlier()), f"{job_dir(spark, 'price_outliers')}/sales")
+    return prices.price_outliers(limited)
+
+
 def weekly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks whose revenue departs sharply from their series' recent median."""
     return reports.weekly_anomalies(_clean(spark, folder))
@@ -382,6 +390,11 @@ def demographic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return publish.write_coefficient_file(coefficients, new_run_dir(spark, "demographic_coefficients"))
 
 
+def coefficient_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """How certain each demographic model coefficient is."""
+    return models.coefficient_intervals(_demographic(spark, folder))
+
+
 def coefficient_direction(spark: SparkSession, folder: str) -> DataFrame:
     """Direction of each demographic model coefficient."""
     return models.coefficient_direction(models.demographic_coefficients(_demographic(spark, folder)))

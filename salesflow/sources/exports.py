@@ -37,7 +37,3 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     lines = csv_lines.unionByName(books)
     return files.select(*schema.SHEETS_SCHEMA.fieldNames()), lines
 
-
-def scope_frame(spark: SparkSession, sub_categories=schema.DEFAULT_SCOPE) -> DataFrame:
-    """The list of in-scope sub-categories as a one-column DataFrame."""
-    return spark.createDataFrame([(s,) for s in sub_categories], "sub_category string")

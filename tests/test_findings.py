@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
 from salesflow.functions import exact_sum
-from salesflow.operators import copies, gaps, labels, models, revisions
+from salesflow.operators import copies, gaps, labels, models, prices, revisions
 from salesflow.plans.publish import publish_revisions
 
 
@@ -176,3 +177,26 @@ def test_direction_of_coefficients(spark):
     coefficients = spark.createDataFrame(rows, "feature string, coefficient double, abs_coef double")
     found = {row.feature: row.direction for row in models.coefficient_direction(coefficients).collect()}
     assert found == {"total_quantity": "positive", "gender_enc": "negative", "age_band_enc": "positive"}
+
+
+def test_outlying_prices(spark):
+    rows = [("France", "Caps", float(k), 1.0) for k in range(1, 101)] + [("France", "Caps", 999.0, 1.0), ("France", "Caps", -400.0, 2.0)]
+    rows += [(None, "Caps", 5.0, 1.0), (None, "Caps", 5.0, 0.0)]
+    priced = prices.priced_rows(spark.createDataFrame(rows, "country string, sub_category string, revenue double, quantity double"))
+    limited = prices.with_limits(priced, prices.price_limits(priced))
+    found = {row.country: row for row in prices.price_outliers(limited).collect()}
+    france = found["France"]
+    assert 24 <= france.q1 <= 27 and 74 <= france.q3 <= 77 and france.high_limit == france.q3 + 1.5 * (france.q3 - france.q1)
+    assert (france.row_count, france.low_rows, france.high_rows, france.outlier_revenue) == (102, 1, 1, 599.0)
+    assert (found[None].row_count, found[None].q1, found[None].outlier_revenue) == (1, 5.0, 0.0)
+
+
+def test_intervals_cover_the_true_coefficients_and_repeat():
+    random = np.random.default_rng(2)
+    x = random.normal(size=(400, 2))
+    y = x @ [3.0, 0.0] + random.normal(size=400)
+    fits = models.resampled_coefficients(x, y, 1000)
+    low, high = np.quantile(fits[1:], [0.025, 0.975], axis=0)
+    assert (low < [3, 0]).all() and (high > [3, 0]).all() and (high - low == pytest.approx(4 / 20, rel=0.25))
+    assert fits[0] == pytest.approx(np.linalg.lstsq(np.c_[x, np.ones(400)], y, rcond=None)[0][:2])
+    assert (models.resampled_coefficients(x, 10 * y, 1000) == pytest.approx(10 * fits)) and (models.resampled_coefficients(x, y, 1000) == fits).all()

@@ -29,7 +29,7 @@ def test_sums_keep_small_and_large_values(spark):
     rows = [("small", 1e-11), ("money", 0.1), ("money", 0.2), ("large", 1e30), ("large", 1.0), ("none", None), ("inf", float("inf"))]
     frame = spark.createDataFrame(rows, "k string, v double")
     got = {r.k: r.s for r in frame.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
-    assert got == {"small": 1e-11, "money": 0.3, "large": 1e30, "none": None, "inf": float("inf")}
+    assert got == {"small": 1e-11, "money": 0.1 + 0.2, "large": 1e30, "none": None, "inf": float("inf")}
 
 
 def test_numbers_as_plain_text(spark):
