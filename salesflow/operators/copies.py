@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.operators.joins import bounded_broadcast
 from salesflow.session import checkpointed
 from salesflow.sources.sheets import HEADER_LINE, headers
 
@@ -39,7 +40,8 @@ def repeated_exports(sheets: DataFrame, lines: DataFrame, validated: DataFrame)
     group = ["header", "data_lines", "hash_sum"]
     alike = Window.partitionBy(*group)
     left = checkpointed(files.withColumn("_files", F.count(F.lit(1)).over(alike)).where("_files > 1").drop("_files"))
-    some = left.select("sheet_id")
+    # Lists of files are small beside their lines; broadcasting them leaves a large file's lines where they are.
+    some = bounded_broadcast(left.select("sheet_id"))
     counted = checkpointed(
         lines.where(F.col("line_no") > HEADER_LINE)
         .join(some, "sheet_id", "left_semi")
@@ -52,7 +54,7 @@ def repeated_exports(sheets: DataFrame, lines: DataFrame, validated: DataFrame)
     while not left.isEmpty():
         first = F.first("sheet_id").over(alike.orderBy(F.col("received_at").asc_nulls_last(), "sheet_id"))
         pairs = left.withColumn("original_sheet_id", first).where("sheet_id <> original_sheet_id")
-        mine = counted.join(pairs.select("sheet_id", "original_sheet_id"), "sheet_id")
+        mine = counted.join(bounded_broadcast(pairs.select("sheet_id", "original_sheet_id")), "sheet_id")
         same = (
             mine.join(counted.withColumnRenamed("sheet_id", "original_sheet_id"), ["original_sheet_id", "cells", "times"])
             .groupBy("sheet_id")

@@ -52,25 +52,6 @@ BUSINESS_KEY = (
     "week_start_date",
 )
 
-# Sub-categories in scope for the clean table (Touring Bikes and Bike Stands are not).
-DEFAULT_SCOPE = (
-    "Tires and Tubes",
-    "Helmets",
-    "Bottles and Cages",
-    "Hydration Packs",
-    "Bike Racks",
-    "Fenders",
-    "Mountain Bikes",
-    "Road Bikes",
-    "Jerseys",
-    "Caps",
-    "Gloves",
-    "Shorts",
-    "Socks",
-    "Vests",
-    "Cleaners",
-)
-
 # City names that exports sometimes file in the State column.
 CITIES_FILED_AS_STATE = ("Chicago", "Miami")
 
