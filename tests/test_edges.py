@@ -152,6 +152,6 @@ def test_revenue_check_totals_are_exact_and_fall_back(spark):
     pivoted = spark.createDataFrame([(1, 0.30000000000000004), (2, 1e30)], "sheet_id long, revenue double")
     got = {r.sheet_id: (r.revenue_cells, r.revenue_pivoted, r.revenue_dropped)
            for r in reshape.reshape_revenue_check(validated, cells, pivoted).collect()}
-    assert got[1] == (0.3, 0.3, 0.0)
+    assert got[1] == (0.1 + 0.2, 0.1 + 0.2, 0.0)
     assert got[2] == (1e30 + 1.0, 1e30, (1e30 + 1.0) - 1e30)
     assert got[3] == (0.0, 0.0, 0.0)
