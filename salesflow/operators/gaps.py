@@ -1,13 +1,15 @@
-"""Why totals differ: between two countries' margins, and between the feed and the received exports."""
+"""Why totals differ: between two countries' margins, two periods, and the feed and the received exports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions import exact_sum, sql_round
+from salesflow.functions import exact_parts, exact_sum, exact_value, ratio, sql_round, sum_parts
 
 GROUP = ("country", "state", "sub_category", "year_month")
+#: What a slice of the surge report may fix, in the order that `fixed_by` names them.
+SLICED_BY = ("country", "state", "sub_category", "age_band", "customer_gender")
 
 
 def margin_gap_drivers(clean: DataFrame, base: str = "Germany") -> DataFrame:
@@ -70,3 +72,37 @@ def feed_reconciliation(exports: DataFrame, feed: DataFrame) -> DataFrame:
         sql_round(F.col("feed_revenue") - F.col("export_revenue")).alias("revenue_difference"),
         F.when(F.col("feed_rows") == 0, "exports").when(F.col("export_rows") == 0, "feed").otherwise("both").alias("found_in"),
     )
+
+
+def surge_drivers(clean: DataFrame, month: str) -> DataFrame:
+    """Mean monthly revenue before and from `month` (`YYYY-MM`) for every slice of market, product and customer.
+
+    Sales are first added up per full combination of attributes and month, so
+    only those sums are copied to the 32 kinds of slice.  Rows without a month
+    are left out.
+    """
+    after = F.col("year_month") >= month
+    combined = clean.where("year_month is not null").groupBy(*SLICED_BY, "year_month").agg(exact_parts("revenue").alias("parts"))
+    months = combined.groupBy("year_month").agg(sum_parts("parts").alias("parts"))
+    sides = {"before": ~after, "after": after}
+
+    def revenue(side: str) -> Column:
+        return exact_value(sum_parts(f"{side}_parts"))
+
+    def split(sums: DataFrame) -> DataFrame:
+        return sums.withColumns({f"{side}_parts": F.when(is_side, F.col("parts")) for side, is_side in sides.items()})
+
+    counts = [F.count_if(is_side).alias(f"{side}_months") for side, is_side in sides.items()]
+    whole = split(months).agg(*counts, *[revenue(side).alias(f"{side}_total") for side in sides])
+    slices = split(combined).cube(*SLICED_BY).agg(F.grouping_id().alias("free"), *[revenue(side).alias(side) for side in sides])
+    last = len(SLICED_BY) - 1
+    fixed = [F.when(F.col("free").bitwiseAND(1 << (last - k)) == 0, name) for k, name in enumerate(map(F.lit, SLICED_BY))]
+    jump = ratio("after_total", "after_months") - ratio("before_total", "before_months")
+    found = slices.join(F.broadcast(whole)).select(
+        F.concat_ws(",", *fixed).alias("fixed_by"),
+        *SLICED_BY,
+        *[ratio(F.coalesce(side, F.lit(0.0)), f"{side}_months").alias(f"revenue_{side}") for side in sides],
+        jump.alias("_whole"),
+    )
+    found = found.withColumn("jump", F.col("revenue_after") - F.col("revenue_before"))
+    return found.withColumn("jump_share_pct", ratio("jump", "_whole") * 100).drop("_whole")

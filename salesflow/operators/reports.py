@@ -185,17 +185,25 @@ def country_summary(clean: DataFrame) -> DataFrame:
 
 
 def kpi_summary(clean: DataFrame) -> DataFrame:
-    """One row of headline figures: rows, revenue, profit, margin, units, price, distinct counts."""
-    return clean.agg(
-        F.count(F.lit(1)).alias("total_rows"),
+    """One row of headline figures: rows, revenue, profit, margin, units, price, distinct counts.
+
+    Rows are first added up per combination of labels, so distinct labels are
+    counted over those few rows.
+    """
+    labels = {"country": "countries", "state": "states", "sub_category": "sub_categories"}
+    combined = clean.groupBy(*labels).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("unit_price").alias("prices"),
+        *[F.sum(name).alias(name) for name in ("revenue", "gross_profit", "quantity", "unit_price")],
+    )
+    return combined.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
         sql_round(F.sum("revenue")).alias("total_revenue"),
         sql_round(F.sum("gross_profit")).alias("total_gross_profit"),
         _pct(F.sum("gross_profit"), F.sum("revenue")).alias("overall_margin_pct"),
         sql_round(F.sum("quantity"), 0).alias("total_units"),
-        sql_round(F.avg("unit_price")).alias("avg_unit_price"),
-        F.count_distinct("country").alias("countries"),
-        F.count_distinct("state").alias("states"),
-        F.count_distinct("sub_category").alias("sub_categories"),
+        sql_round(ratio(F.sum("unit_price"), F.sum("prices"))).alias("avg_unit_price"),
+        *[F.count_distinct(label).alias(name) for label, name in labels.items()],
     )
 
 
@@ -278,3 +286,36 @@ def report_consistency(clean: DataFrame) -> DataFrame:
         F.coalesce(F.abs(diff) <= tolerance, F.col("report_revenue").isNull() & F.col("clean_revenue").isNull())
         .alias("consistent"),
     )
+
+
+#: Sub-categories that are offered along with a bike.
+BUNDLED = ("Helmets", "Fenders", "Bottles and Cages")
+#: How many more of them a bundle offer is taken to sell with each bike.
+BUNDLE_UPTAKE = 0.1
+
+
+def cross_sell_targets(clean: DataFrame, bundled: Sequence[str] = BUNDLED, uptake: float = BUNDLE_UPTAKE) -> DataFrame:
+    """Customer groups that buy bikes, ranked by the profit that `uptake` more accessories per bike would add.
+
+    Only sales with units and a cost count.  A group that buys no accessories
+    has no profit per accessory and comes last.
+    """
+    sold = clean.where((F.col("quantity") > 0) & F.col("cost").isNotNull())
+    bike, accessory = F.col("product_category") == "Bikes", F.col("sub_category").isin(*bundled)
+    sums = sold.where(bike | accessory).groupBy("country", "age_band", "customer_gender").agg(
+        exact_sum(F.when(bike, F.col("quantity"))).alias("bike_units"),
+        F.coalesce(exact_sum(F.when(accessory, F.col("quantity"))), F.lit(0.0)).alias("accessory_units"),
+        *[exact_sum(F.when(accessory, F.col(name))).alias(f"_{name}") for name in ("revenue", "cost")],
+    )
+    profit = ratio(F.col("_revenue") - F.col("_cost"), "accessory_units")
+    found = sums.where("bike_units is not null").select(
+        "country",
+        "age_band",
+        "customer_gender",
+        "bike_units",
+        "accessory_units",
+        ratio("accessory_units", "bike_units").alias("accessories_per_bike"),
+        profit.alias("profit_per_accessory"),
+        (uptake * F.col("bike_units") * profit).alias("extra_profit"),
+    )
+    return found.withColumn("profit_rank", F.rank().over(Window.orderBy(F.col("extra_profit").desc_nulls_last())))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow import schema
+from salesflow.functions import exact_sum, scrub_non_finite
 from salesflow.operators import quality, reshape
 from salesflow.plans.publish import CSV_TEXT, write_fact_csv
 from salesflow.plans.steps import run_together
@@ -138,3 +139,28 @@ def ingest_files(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFra
     sheets = files.select("sheet_id", "file_name", F.lit(None).cast("timestamp").alias("received_at"))
     problems = opened.where("problem is not null").select("sheet_id", "problem")
     return run_ingest(spark, sheets, opened.where("problem is null").drop("problem"), out_dir, problems=problems)
+
+
+def recover_sheets(sheets: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Ingest the files that were refused only for misspelt column names; return what each refused file gains.
+
+    Writes the recovered fact rows to `fact` and the files still refused, with
+    the reason, to `rejected_sheets`.
+    """
+    out = out_dir.rstrip("/")
+    mended = _write_read(sheet_source.mend_headers(lines, sheet_source.validate_sheets(sheets, lines)), f"{out}/work/mended")
+    checked = mended.select("sheet_id", "reader", F.col("still_missing").alias("missing_columns"), F.col("recovered").alias("accepted"))
+    header = mended.where("recovered").select("sheet_id", F.lit(sheet_source.HEADER_LINE).cast("long").alias("line_no"), F.col("header").alias("cells"))
+    body = lines.where(F.col("line_no") > sheet_source.HEADER_LINE).select(*header.columns)
+    cells = _write_read(reshape.unpivot_weeks(body.unionByName(header), checked), f"{out}/work/cells")
+    pivoted = _write_read(reshape.pivot_measures(cells, reshape.parse_week_labels(cells)), f"{out}/work/pivoted")
+    run_together(
+        {
+            "fact": lambda: reshape.sheet_fact(pivoted).write.mode("overwrite").parquet(f"{out}/fact"),
+            "rejected": lambda: _write_csv(sheet_source.rejected_sheets(sheets, checked), f"{out}/rejected_sheets"),
+        }
+    )
+    revenue = exact_sum(scrub_non_finite("revenue")).alias("revenue_recovered")
+    gains = pivoted.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("rows_recovered"), revenue)
+    found = mended.select("sheet_id", "recovered", "still_missing").join(gains, "sheet_id", "left")
+    return found.fillna({"rows_recovered": 0, "revenue_recovered": 0.0})

@@ -67,6 +67,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_csv_table(df: DataFrame, path: str) -> DataFrame:
+    """Write report rows as CSV files with a header, replacing an earlier run's, and return them as written."""
+    df.write.mode("overwrite").options(**CSV_TEXT).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_TEXT).csv(path)
+
+
 def _export(df: DataFrame, path: str, order: list) -> None:
     df.orderBy(*order).write.mode("overwrite").options(**CSV_TEXT).csv(path)
 

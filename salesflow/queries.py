@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators import copies as exact_copies
-from salesflow.operators import derive, gaps, labels, models, prices, quality, reports, reshape
+from salesflow.operators import derive, forecasts, gaps, labels, models, prices, quality, reports, reshape
 from salesflow.plans import ingest, publish
 from salesflow.session import checkpointed, job_dir, new_run_dir
 from salesflow.sources import sheets as sheet_source
@@ -171,6 +171,11 @@ def margin_gap_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.margin_gap_drivers(_clean(spark, folder), "Germany").withColumnRenamed("base_share_pct", "germany_share_pct")
 
 
+def surge_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What drove the revenue jump of August 2015, for every slice of market, product and customer."""
+    return gaps.surge_drivers(_clean(spark, folder), "2015-08")
+
+
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sales with an outlying price per unit; return their number and revenue per country and sub-category."""
     priced = prices.priced_rows(_clean(spark, folder))
@@ -179,6 +184,11 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return prices.price_outliers(limited)
 
 
+def cross_sell_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer groups ranked by the profit of selling accessories along with bikes."""
+    return reports.cross_sell_targets(_clean(spark, folder))
+
+
 def weekly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks whose revenue departs sharply from their series' recent median."""
     return reports.weekly_anomalies(_clean(spark, folder))
@@ -300,6 +310,11 @@ def ingest_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.run_ingest(spark, sheets, lines, job_dir(spark, "ingest_sheets"))
 
 
+def recover_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest exports refused only for misspelt column names, and show the rows and revenue regained."""
+    return ingest.recover_sheets(*_sheet_inputs(spark, folder), job_dir(spark, "recover_sheets"))
+
+
 def _received_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of both upload tables, each with its bytes."""
     uploads = [tables.read_table(spark, folder, name) for name in ("csv_exports", "workbook_exports")]
@@ -366,6 +381,12 @@ def trend_break_test(spark: SparkSession, folder: str) -> DataFrame:
     return models.trend_break_test(_monthly(spark, folder), "2015-08")
 
 
+def forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return six months of forecast revenue per country and sub-category."""
+    found = forecasts.forecast_revenue(_clean(spark, folder), "2015-08")
+    return publish.write_csv_table(found, job_dir(spark, "forecast_revenue"))
+
+
 def trend_export(spark: SparkSession, folder: str) -> DataFrame:
     """The trend model file, written with a header and its summary row last."""
     monthly = _monthly(spark, folder)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow import schema
+from salesflow.functions.numeric import WHITE_SPACE
 from salesflow.operators.joins import lookup_join
 
 HEADER_LINE = 1
@@ -91,6 +92,41 @@ def rejected_sheets(sheets: DataFrame, validated: DataFrame) -> DataFrame:
     )
 
 
+def _plain_name(name: Column) -> Column:
+    """A column name in lower case (A-Z only), without white space, hyphens and underscores."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(name, capitals + "-_" + WHITE_SPACE, capitals.lower())
+
+
+def mend_headers(lines: DataFrame, validated: DataFrame) -> DataFrame:
+    """Files that are not accepted, with the dimension names of their header mended.
+
+    A missing name is mended if exactly one cell spells it, but for case,
+    white space, hyphens and underscores.  `still_missing` lists the others,
+    and `recovered` says whether the file can now be read.
+    """
+    refused = validated.where(~F.col("accepted")).select("sheet_id", "reader", "missing_columns")
+    found = refused.join(headers(lines), "sheet_id", "left")
+
+    def spellings(name: Column) -> Column:
+        return F.size(F.filter("header", lambda cell: _plain_name(cell) == _plain_name(name)))
+
+    mended = F.filter("missing_columns", lambda name: F.coalesce(spellings(name) == 1, F.lit(False)))
+    found = found.withColumn("_mended", mended)
+
+    def exact_name(cell: Column) -> Column:
+        return F.coalesce(F.get(F.filter("_mended", lambda name: _plain_name(name) == _plain_name(cell)), F.lit(0)), cell)
+
+    still_missing = F.array_except("missing_columns", "_mended")
+    return found.select(
+        "sheet_id",
+        "reader",
+        F.transform("header", exact_name).alias("header"),
+        still_missing.alias("still_missing"),
+        ((F.col("reader") != "rejected") & (F.size(still_missing) == 0)).alias("recovered"),
+    )
+
+
 def header_layouts(lines: DataFrame, validated: DataFrame) -> DataFrame:
     """Per accepted file: its header, each dimension's position, and the week label at each position.
 
