@@ -12,6 +12,8 @@ characters (code points) from 0; ends are exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,24 +34,46 @@ MIN_RATIO = 15.0
 MIN_RATIO_PER_PAIR = 0.8
 MASK = "[SECRET]"
 SPAN = "array<struct<start:int,kind:int,stop:int>>"
+RANDOM = KINDS.index("random")
+#: Texts are cut into blocks of this many characters before parts of them are taken.
+BLOCK = 1024
+#: Beyond any position in a text.
+FAR = 2**31 - 1
 
 
-def _spans(text: Column, pattern: str, kind: int, value_group: int = 0, least: int = 0) -> Column:
-    """Spans of all matches, left to right; those whose group is shorter than `least` are dropped."""
-    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    steps = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(F.length(g).alias("gap"), F.length(m).alias("size")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` worked out once however often `body` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    def step(done: Column, match: Column) -> Column:
-        begin = done["at"] + match["gap"]
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), (begin + match["size"]).alias("stop"))
-        return F.struct((begin + match["size"]).alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    found = F.aggregate(steps, start, step, lambda done: done["found"])
-    if least:
-        sizes = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)), F.length)
-        found = F.filter(found, lambda span, k: F.get(sizes, k) >= least)
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
+def _running(values: Column, merge: Callable[[Column, Column], Column], start: int) -> Column:
+    """Each element merged with all before it.
+
+    Every pass doubles how far back an element reaches, so long arrays take
+    few passes and no array is grown element by element.
+    """
+
+    def reach(done: Column, step: Column) -> Column:
+        earlier = F.concat(F.array_repeat(F.lit(start), step), F.slice(done, F.lit(1), F.size(done) - step))
+        return F.when(step < F.size(done), F.zip_with(done, earlier, lambda a, b: merge(a, b))).otherwise(done)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(31)]), values, reach)
+
+
+def _spans(text: Column, pattern: str, kind: int, keep: Callable[[Column], Column] = Column.isNotNull, group: int = 0) -> Column:
+    """Spans of all matches whose `group` passes `keep`, left to right."""
+
+    def located(matches: Column) -> Column:
+        sizes = F.zip_with(matches, F.split(text, pattern, -1), lambda m, gap: F.coalesce(F.length(m), F.lit(0)) + F.length(gap))
+        return F.zip_with(
+            _running(sizes, add, 0),
+            matches,
+            lambda stop, m: F.struct((stop - F.length(m)).alias("start"), F.lit(kind).alias("kind"), stop.alias("stop")),
+        )
+
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    kept = F.zip_with(_once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located), values, lambda span, value: F.when(keep(value), span))
+    return F.when(text.rlike(pattern), F.filter(kept, lambda span: span.isNotNull())).otherwise(F.array().cast(SPAN))
 
 
 def _pairs(strings: DataFrame, label: str) -> DataFrame:
@@ -105,19 +129,36 @@ def _ratio(value: Column, ratios: Column) -> Column:
     )
 
 
-def _random_spans(text: Column, ratios: list[float], base: Column) -> Column:
-    """Spans of random runs that touch no span of `base`."""
+def _random_spans(text: Column, ratios: list[float]) -> Column:
+    """Spans of runs that look random."""
     table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in ratios)), ",").cast("array<double>")
-    runs = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-    judged = F.transform(
-        runs,
-        lambda run: _ratio(run, table) >= F.greatest(F.lit(MIN_RATIO), MIN_RATIO_PER_PAIR * (F.length(run) - 1)),
-    )
-    found = F.filter(_spans(text, CANDIDATE, KINDS.index("random")), lambda span, k: F.get(judged, k))
-    apart = F.filter(
-        found, lambda span: ~F.exists(base, lambda other: (other["start"] < span["stop"]) & (span["start"] < other["stop"]))
+    return _spans(
+        text, CANDIDATE, RANDOM, lambda run: _ratio(run, table) >= F.greatest(F.lit(MIN_RATIO), MIN_RATIO_PER_PAIR * (F.length(run) - 1))
     )
-    return F.when(F.exists(judged, lambda random: random), apart).otherwise(F.array().cast(SPAN))
+
+
+def _with_random(base: Column, random: Column) -> Column:
+    """Sorted spans of `base` and those of `random` that touch none of them.
+
+    In the order of their starts, a random span must begin after all earlier
+    base spans end, and end before the next one starts.
+    """
+
+    def apart(spans: Column) -> Column:
+        stops = F.transform(spans, lambda span: F.when(span["kind"] < RANDOM, span["stop"]).otherwise(0))
+        starts = F.transform(spans, lambda span: F.when(span["kind"] < RANDOM, span["start"]).otherwise(FAR))
+        limits = F.zip_with(
+            _running(stops, F.greatest, 0),
+            F.reverse(_running(F.reverse(starts), F.least, FAR)),
+            lambda low, high: F.struct(low.alias("low"), high.alias("high")),
+        )
+
+        def kept(span: Column, limit: Column) -> Column:
+            return F.when((span["kind"] < RANDOM) | ((limit["low"] <= span["start"]) & (span["stop"] <= limit["high"])), span)
+
+        return F.filter(F.zip_with(spans, limits, kept), lambda span: span.isNotNull())
+
+    return _once(random, lambda found: F.when(F.size(found) > 0, _once(F.array_sort(F.concat(base, found)), apart)).otherwise(base))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -128,13 +169,11 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     base = F.array_sort(
         F.concat(
-            _spans(text, ASSIGN, 0, value_group=1, least=MIN_ASSIGNED), _spans(text, ACCESS, 1), _spans(text, HEX, 2)
+            _spans(text, ASSIGN, 0, lambda value: F.length(value) >= MIN_ASSIGNED, group=1), _spans(text, ACCESS, 1), _spans(text, HEX, 2)
         )
     )
     found = docs.drop("base_spans", "secret_spans").withColumn("base_spans", base)
-    return found.withColumn(
-        "secret_spans", F.array_sort(F.concat("base_spans", _random_spans(text, ratios, F.col("base_spans"))))
-    )
+    return found.withColumn("secret_spans", _with_random(F.col("base_spans"), _random_spans(text, ratios)))
 
 
 def span_text(spans: str) -> Column:
@@ -149,23 +188,32 @@ def span_count(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda span: span["kind"] == KINDS.index(kind))).cast("long")
 
 
-def mask_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
-    """`docs` with every secret in `text` replaced by `MASK`; touching spans give one mask.
+def _masked(text: Column, spans: Column) -> Column:
+    """`text` with `spans`, sorted by start, replaced by `MASK`; spans that overlap give one mask."""
 
-    `n_chars`, if there, is counted anew for the texts that change.
-    """
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    def part(blocks: Column, start: Column, stop: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor(stop / BLOCK).cast("int") - first + 1), "")
+        return F.substring(near, start % BLOCK + 1, stop - start)
+
+    def joined(blocks: Column) -> Column:
+        def piece(done: Column, span: Column) -> Column:
+            before = F.when(done <= span["start"], F.concat(part(blocks, done, span["start"]), F.lit(MASK))).otherwise("")
+            return F.when(span.isNull(), part(blocks, done, F.length(text))).otherwise(before)
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        more = F.when(span["start"] >= done["at"], F.concat(done["text"], gap, F.lit(MASK))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), more.alias("text"))
+        reached = F.concat(F.array(F.lit(0)), _running(F.transform(spans, lambda span: span["stop"]), F.greatest, 0))
+        return F.array_join(F.zip_with(reached, spans, piece), "")
 
-    def rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
+    return _once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), joined)
 
+
+def mask_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
+    """`docs` with every secret in `text` replaced by `MASK`; overlapping secrets give one mask.
+
+    `n_chars`, if there, is counted anew for the texts that change.
+    """
     found = find_secrets(docs, ratios)
-    masked = F.when(F.size("secret_spans") > 0, F.aggregate("secret_spans", start, step, rest)).otherwise(F.col("text"))
+    masked = F.when(F.size("secret_spans") > 0, _masked(F.col("text"), F.col("secret_spans"))).otherwise(F.col("text"))
     found = found.withColumn("_masked", masked)
     if "n_chars" in docs.columns:
         count = F.length("_masked").cast(docs.schema["n_chars"].dataType)
