@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.operators.joins import lookup_join
 from salesflow.session import checkpointed
 
 
-def _stars(edges: DataFrame, centre: str) -> DataFrame:
-    """Edges with the smallest neighbour of their `centre`, found with partial aggregation."""
-    return edges.join(edges.groupBy(centre).agg(F.min("low").alias("least")), centre)
+def _stars(edges: DataFrame) -> DataFrame:
+    """Edges (`high`, `low`) with the smallest `low` of their `high`.
+
+    That neighbour is found with partial aggregation, and the edges of a node
+    with very many of them are joined to it in several tasks.
+    """
+    return lookup_join(edges, edges.groupBy("high").agg(F.min("low").alias("least")), ["high"], salt_by=["low"])
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -26,11 +31,11 @@ def components(edges: DataFrame) -> DataFrame:
     found, before = checkpointed(found.distinct()), None
     while True:
         both = found.unionByName(found.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        large = _stars(both, "high").where("low > high").select(
+        large = _stars(both).where("low > high").select(
             F.col("low").alias("high"), F.least("least", "high").alias("low")
         )
         large = large.unionByName(found.where("high = low")).distinct()
-        stars = _stars(large, "high")
+        stars = _stars(large)
         small = stars.select(F.col("low").alias("high"), F.col("least").alias("low")).unionByName(
             stars.select("high", F.col("least").alias("low"))
         )
