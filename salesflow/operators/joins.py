@@ -1,7 +1,7 @@
 """Join helpers that keep broadcasts bounded and spread hot keys.
 
-* `bounded_broadcast` broadcasts a side only after counting that it holds at
-  most a given number of rows (the count reads at most that many rows + 1).
+* `bounded_broadcast` broadcasts a side only after checking that it holds at
+  most a given number of rows and of bytes (at most that many rows + 1 are read).
 * `lookup_join` joins a large table to a lookup table with one row per key.
   A small lookup is broadcast.  A large one is shuffled, and keys that hold
   a large share of the big side's rows are salted: their big-side rows are
@@ -17,15 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 20_000
+#: Rows may hold long texts and arrays, so their size as text is bounded too.
+MAX_BROADCAST_BYTES = 100_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows; reads no more than `max_rows + 1` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when `df` has at most `max_rows` rows and `max_bytes` bytes; reads no more than `max_rows + 1` rows."""
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{name}`") for name in df.columns]))).cast("long")
+    rows, held = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows <= max_rows and held <= max_bytes
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """`broadcast(df)` when its row count is within `max_rows`, else `df` unchanged."""
+    """`broadcast(df)` when it is small enough (see `fits_broadcast`), else `df` unchanged."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 

@@ -7,6 +7,8 @@ Stages and what each writes under the job's output folder:
 * `work/cells` – every numeric week cell (the long form), written once because
   the date-format choice, the pivot and three audits all read it;
 * `work/labels` – the chosen date of every (file, label);
+* `work/pivoted` – one row per file and business key, which the fact table and
+  the reshape counters read;
 * `fact/` (Parquet) and `fact_csv/` (CSV with a header) – the fact table;
 * `audit/*` – health summary, null rates, duplicate keys, reshape counters and
   expected measures that never appear.
@@ -103,7 +105,7 @@ def run_ingest(
     first = run_together({"rejected": lambda: _write_csv(rejected, f"{out}/rejected_sheets"), "cells": long_cells})
     cells = first["cells"]
     labels = _write_read(reshape.parse_week_labels(cells), f"{out}/work/labels")
-    pivoted = reshape.pivot_measures(cells, labels, keep_null_keys=keep_null_keys)
+    pivoted = _write_read(reshape.pivot_measures(cells, labels, keep_null_keys=keep_null_keys), f"{out}/work/pivoted")
     fact = _write_read(reshape.sheet_fact(pivoted), f"{out}/fact")
 
     audit = f"{out}/audit"

@@ -55,3 +55,11 @@ def test_export_pipeline_with_salted_header_join(spark, odd, monkeypatch):
     monkeypatch.setattr(sheet_source, "lookup_join", forced)
     assert_same(queries.unpivot_weeks(spark, odd), odd, oracle.reference_sql("unpivot_weeks"))
     assert_same(queries.promote_header(spark, odd), odd, oracle.reference_sql("promote_header"))
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark):
+    wide = spark.range(10).selectExpr("id", "array(repeat('x', 1000), null) as labels")
+    assert fits_broadcast(wide, max_bytes=20_000)
+    assert not fits_broadcast(wide, max_bytes=5_000)
+    assert not fits_broadcast(wide, max_rows=9)
+    assert fits_broadcast(wide.limit(0), max_rows=0, max_bytes=0)
