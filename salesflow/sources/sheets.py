@@ -23,6 +23,8 @@ from salesflow.functions.numeric import WHITE_SPACE
 from salesflow.operators.joins import lookup_join
 
 HEADER_LINE = 1
+#: Lines that one task turns into cells.
+LINES_PER_TASK = 10_000
 REASON_UNKNOWN_TYPE = "unknown file type"
 
 
@@ -158,10 +160,12 @@ def header_layouts(lines: DataFrame, validated: DataFrame) -> DataFrame:
 
 
 def _spread(lines: DataFrame) -> DataFrame:
-    """Hash-distribute line input that arrives in fewer partitions than the cluster has cores.
+    """Hash-distribute line input that arrives in fewer partitions than its lines or the cluster's cores need.
 
-    Lines are independent, so this only widens the per-line work; input
-    already split into enough partitions is left as it is.
+    A line grows to a row for each week, so a task gets about `LINES_PER_TASK`
+    of them, however many there are.  Lines are independent, so this only
+    widens the per-line work; input already split into enough partitions is
+    left as it is.
     """
     try:
         cores = lines.sparkSession.sparkContext.defaultParallelism
@@ -169,9 +173,10 @@ def _spread(lines: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without direct access to the cluster's partitions keep the input as it is.
         return lines
-    if partitions >= cores:
+    wanted = max(cores, -(-lines.count() // LINES_PER_TASK))
+    if partitions >= wanted:
         return lines
-    return lines.repartition(cores, "sheet_id", "line_no")
+    return lines.repartition(wanted, "sheet_id", "line_no")
 
 
 def _cell(pos: Column) -> Column:
