@@ -10,7 +10,7 @@ Scale notes:
   distinct label is parsed once, not once per cell;
 * the label-to-date table has one row per file and label; it is joined on
   `(sheet_id, week_raw)`, a key fine enough that even the largest file is
-  spread over many tasks, and broadcast at run time only when small;
+  spread over many tasks, and hashed there, so the cells are never sorted;
 * the pivot is a conditional-sum aggregate with map-side partial
   aggregation, so repeated keys and hot segments are combined before the shuffle.
 """
@@ -105,10 +105,12 @@ def dated_cells(unpivoted: DataFrame, labels: DataFrame) -> DataFrame:
     """Long cells with the week start date their file's format gives their label.
 
     The key `(sheet_id, week_raw)` is fine-grained, so even the largest file
-    spreads over many tasks; Spark broadcasts the label table at run time when
-    its measured size is small.
+    spreads over many tasks.  The labels are hashed, since there are far fewer
+    of them than cells: the cells then pass by unsorted, and a task need not
+    hold its share of them.
     """
-    return unpivoted.join(labels.select("sheet_id", "week_raw", "week_start_date"), ["sheet_id", "week_raw"], "left")
+    dates = labels.select("sheet_id", "week_raw", "week_start_date").hint("shuffle_hash")
+    return unpivoted.join(dates, ["sheet_id", "week_raw"], "left")
 
 
 def pivot_cells(cells: DataFrame, keep_null_keys: bool = False) -> DataFrame:
@@ -163,10 +165,11 @@ def reshape_counts(
         .groupBy("sheet_id")
         .agg(F.count(F.lit(1)).alias("_data_lines"))
     )
-    dated = dated_cells(unpivoted.select("sheet_id", "week_raw", "line_no"), labels)
+    # Cells are counted by label first, so only the counts are joined to the dates.
+    dated = dated_cells(unpivoted.groupBy("sheet_id", "week_raw").agg(F.count(F.lit(1)).alias("_cells")), labels)
     kept = dated.groupBy("sheet_id").agg(
-        F.count(F.lit(1)).alias("cells_kept"),
-        F.count_if(F.col("week_start_date").isNull()).alias("bad_dates"),
+        F.sum("_cells").alias("cells_kept"),
+        F.sum(F.when(F.col("week_start_date").isNull(), F.col("_cells"))).alias("bad_dates"),
     )
     rows_out = pivoted.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("rows_out"))
     joined = (
