@@ -42,17 +42,18 @@ BLOCK_SCHEMA = (
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ranking (ids by falling frequency), control bytes and data bytes of some ids."""
-    distinct, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    place = np.empty(len(order), np.uint32)
-    place[order] = np.arange(len(order), dtype=np.uint32)
-    ranks = place[inverse].astype("<u4")
+    counts = np.bincount(ids)  # one place per vocabulary entry, which is far cheaper than sorting the ids
+    distinct = np.flatnonzero(counts)
+    ranking = distinct[np.argsort(-counts[distinct], kind="stable")]
+    place = np.zeros(len(counts), "<u4")
+    place[ranking] = np.arange(len(ranking))
+    ranks = place[ids]
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    padded = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    padded[: len(ranks)] = extra
-    control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return distinct[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    padded = np.zeros((-(-len(ranks) // 4), 4), np.uint8)
+    padded.ravel()[: len(ranks)] = extra
+    control = padded[:, 0] | padded[:, 1] << 2 | padded[:, 2] << 4 | padded[:, 3] << 6
+    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4, dtype=np.uint8) <= extra[:, None]]
+    return ranking.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def decode_ids(ranking: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:
@@ -85,9 +86,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(batch.column("text")), strict=True):
                 names.append(doc_id)
-                coded.append(encoder.encode(text.as_py()) + end)
+                coded.append(ids + end)
                 size += len(coded[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield finish()

@@ -11,7 +11,12 @@ from __future__ import annotations
 import functools
 import re
 import struct
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -26,6 +31,11 @@ PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-/
 #: Stretches with one line break, which is a token of its own.
 BROKEN = re.compile(r"(\S+)\n(\S+)")
 BESIDE_SPACE = re.compile(r" \s|\s ")
+#: The same for Arrow, whose white space is ASCII only unless listed, and texts with a space at either end.
+WHITE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+UNEVEN = rf" {WHITE}|{WHITE} |\A | \z"
+#: Texts are encoded together in runs of about this many bytes.
+RUN_BYTES = 1 << 23
 
 
 def stretches(text: str) -> list[str]:
@@ -57,20 +67,25 @@ class _Stretches(dict):
         self.limit = limit
         self.tokenizer, self.model, self.before, self.missed = tokenizer, tokenizer.model, before, 0
         self.unspaced = self if unspaced is None else unspaced
+        self.opening = before.translate(BYTE_LETTERS)
+        self.packed = [struct.pack("<I", k) for k in range(max(tokenizer.get_vocab().values()) + 1)] if unspaced is None else unspaced.packed
 
     def _encode(self, stretch: str) -> bytes:
+        if stretch.isascii() and stretch.isalpha():  # most words: their bytes are written as they are
+            return self._word(stretch)
         plain = PLAIN_WORD.fullmatch(stretch)
         if plain and plain[2]:
             return self[plain[1]] + _marks(self.model, plain[2])
         if plain:
-            letters = (self.before + stretch).encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = [token.id for token in self.model.tokenize(letters)]
-        elif broken := BROKEN.fullmatch(stretch):
+            return self._word(stretch.encode().decode("latin-1").translate(BYTE_LETTERS))
+        if broken := BROKEN.fullmatch(stretch):
             return self[broken[1]] + _marks(self.model, BYTE_LETTERS[0x0A]) + self.unspaced[broken[2]]
-        else:
-            ids = self.tokenizer.encode(self.before + stretch, add_special_tokens=False).ids
+        ids = self.tokenizer.encode(self.before + stretch, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _word(self, letters: str) -> bytes:
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(self.opening + letters)])
+
     def __missing__(self, stretch: str) -> bytes:
         coded = self._encode(stretch)
         if len(self) >= self.limit:
@@ -106,6 +121,33 @@ class TextEncoder:
         head, *rest = stretches(text)
         return self.first[head] + b"".join(map(self.later.__getitem__, rest))
 
+    def encode_all(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """What `encode` gives for each text, looking each different stretch up once for many texts."""
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(texts):
+            before = sizes[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(sizes, before + RUN_BYTES, "right")))
+            yield from self._encode_run(texts[start:stop])
+            start = stop
+
+    def _encode_run(self, texts: pa.StringArray) -> Iterator[bytes]:
+        even = pc.fill_null(pc.invert(pc.match_substring_regex(texts, UNEVEN)), False)
+        parts = pc.split_pattern(texts.filter(even), " ")
+        bounds = np.append(0, np.cumsum(pc.list_value_length(parts).to_numpy(), dtype=np.int64))
+        words = parts.flatten().dictionary_encode()
+        places = words.indices.to_numpy().astype(np.int64)
+        heads, head_places = np.unique(places[bounds[:-1]], return_inverse=True)
+        places[bounds[:-1]] = len(words.dictionary) + head_places
+        coded = [self.later[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        coded += [self.first[word] if word else b"" for word in words.dictionary.take(pa.array(heads)).to_pylist()]
+        ids = pa.array(coded, pa.large_binary()).take(pa.array(places))
+        ends = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy(), dtype=np.int64))[bounds].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        together = (bytes(joined[start:end]) for start, end in pairwise(ends))
+        for text, simple in zip(texts, even.to_pylist(), strict=True):
+            yield next(together) if simple else self.encode(text.as_py())
+
 
 def text_encoder(path: str, cached: int = CACHE_STRETCHES) -> TextEncoder:
     """The worker's encoder, kept between tasks; it remembers up to `cached` stretches, about 250 bytes each."""
